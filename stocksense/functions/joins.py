@@ -1,0 +1,30 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (``limit(max_rows + 1)``), so it never
+    scans more than that many rows of the lookup.  Beyond the bound the
+    DataFrame is returned unchanged and Spark plans a shuffle join, where
+    AQE can still switch strategy or split skewed partitions at runtime.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, keys) -> Column:
+    """Null-safe equality on several key columns of two aliased frames."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
