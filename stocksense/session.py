@@ -16,12 +16,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app: str = "stocksense", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with AQE, UTC and no web UI; used by the command line and tests."""
     b = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
