@@ -91,6 +91,11 @@ def parse_order_timestamp(text, zone: str) -> Column:
     return F.when(t.rlike(ORDER_TS_SHAPE), parsed)
 
 
+def utc_now() -> dt.datetime:
+    """Current instant as a naive UTC datetime (the form Spark timestamps take here)."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def monday_on_or_before(day) -> Column:
     """The Monday of the ISO week holding ``day``."""
     return F.date_trunc("week", _col(day)).cast("date")

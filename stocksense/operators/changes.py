@@ -322,21 +322,30 @@ def _position() -> Column:
     return F.struct("topic", "partition", "offset")
 
 
-def apply_changes(typed: DataFrame, table: TargetTable, current: DataFrame | None = None) -> DataFrame:
+def apply_changes(typed: DataFrame, table: TargetTable, current: DataFrame | None = None,
+                  audit: tuple | None = None) -> DataFrame:
     """Final table after applying valid changes in offset order per key.
 
     insert creates an absent key; upsert creates or replaces; update
     replaces every non-key column of a present key; delete removes a present
     key.  ``current`` is the stored table (empty when None).  With
     ``stamp_event_time`` the row carries the message time of the event that
-    last created or replaced it as ``date_write_event``.
+    last created or replaced it as ``date_write_event``.  With ``audit`` =
+    (clock, user), insert and upsert set all four audit columns and update
+    only the update pair; ``current`` must then hold them too.
     """
     table = applied_form(table)
     keys = list(table.keys)
+    op = F.col("operation")
+    extra = []
+    if audit is not None:
+        clock, user = F.lit(audit[0]).cast("timestamp"), F.lit(audit[1])
+        creates = op.isin("insert", "upsert")
+        extra = [F.when(creates, clock).alias("_ti"), F.when(creates, user).alias("_ui"),
+                 clock.alias("_tu"), user.alias("_uu")]
     ev = typed.filter(F.col("reason").isNull()).select(
         *keys, _position().alias("pos"), "operation",
-        F.struct(*table.values, F.col("timestamp").alias("_ts")).alias("vals"))
-    op = F.col("operation")
+        F.struct(*table.values, F.col("timestamp").alias("_ts"), *extra).alias("vals"))
     last = ev.groupBy(*keys).agg(
         F.max(F.when(op.isin("upsert", "delete"), F.struct("pos", op.alias("op"), "vals"))).alias("L"),
         F.max(F.when(op == F.lit("update"), F.struct("pos", "vals"))).alias("X"),
@@ -345,11 +354,14 @@ def apply_changes(typed: DataFrame, table: TargetTable, current: DataFrame | Non
     ins = ins.filter(F.col("_lpos").isNull() | (F.col("pos") > F.col("_lpos")))
     first_ins = ins.groupBy(*keys).agg(F.min(F.struct("pos", "vals")).alias("I"))
     st = last.join(first_ins, keys, "left")
-    cur_cols = table.values + (["date_write_event"] if table.stamp_event_time else [])
+    out_cols = table.values + (["date_write_event"] if table.stamp_event_time else [])
     if current is not None:
-        cur = current.select(*keys, F.struct(*[F.col(c) for c in table.values],
-                                             (F.col("date_write_event") if table.stamp_event_time
-                                              else F.lit(None).cast("timestamp")).alias("_ts")).alias("S"))
+        stored = [F.col(c) for c in table.values]
+        stored.append((F.col("date_write_event") if table.stamp_event_time else F.lit(None).cast("timestamp")).alias("_ts"))
+        if audit is not None:
+            stored += [F.col("ts_insert_dlk").alias("_ti"), F.col("user_insert_dlk").alias("_ui"),
+                       F.col("ts_update_dlk").alias("_tu"), F.col("user_update_dlk").alias("_uu")]
+        cur = current.select(*keys, F.struct(*stored).alias("S"))
         st = st.join(cur, keys, "full")
     else:
         st = st.withColumn("S", F.lit(None).cast(ev.schema["vals"].dataType))
@@ -360,11 +372,16 @@ def apply_changes(typed: DataFrame, table: TargetTable, current: DataFrame | Non
     present_path = F.when(x_after, X.vals).otherwise(after_l)
     absent_path = F.when(I.isNotNull(), F.when(X.isNotNull() & (X.pos > I.pos), X.vals).otherwise(I.vals))
     final = F.when(after_l.isNotNull(), present_path).otherwise(absent_path)
-    out = st.select(*keys, final.alias("_f")).filter(F.col("_f").isNotNull())
+    created = F.when(after_l.isNotNull(), after_l).otherwise(I.vals)
+    out = st.select(*keys, final.alias("_f"), created.alias("_c")).filter(F.col("_f").isNotNull())
     cols = [F.col("_f." + c).alias(c) for c in table.values]
     if table.stamp_event_time:
         cols.append(F.col("_f._ts").alias("date_write_event"))
-    return out.select(*keys, *cols).select(*keys, *cur_cols)
+    if audit is not None:
+        cols += [F.col("_c._ti").alias("ts_insert_dlk"), F.col("_c._ui").alias("user_insert_dlk"),
+                 F.col("_f._tu").alias("ts_update_dlk"), F.col("_f._uu").alias("user_update_dlk")]
+        out_cols = out_cols + ["ts_insert_dlk", "user_insert_dlk", "ts_update_dlk", "user_update_dlk"]
+    return out.select(*keys, *cols).select(*keys, *out_cols)
 
 
 def change_history(routed: DataFrame, table: TargetTable) -> DataFrame:
