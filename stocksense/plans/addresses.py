@@ -79,3 +79,43 @@ def unknown_province_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_type_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named stretches of the latest file without a street type."""
     return S.street_type_misses(_street_map(spark, data_dir))
+
+
+def previous_street_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street map built from the delivery before the latest one."""
+    return _street_map(spark, data_dir, before_latest=True)
+
+
+def ingest_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street map after syncing the latest delivery onto the map of the previous one.
+
+    Rows without a numbering are rejected before the merge; kept keys keep
+    their insert audit, new keys get this run's, vanished keys are removed.
+    """
+    from pyspark.sql import functions as F
+
+    from stocksense.functions.audit import stamp_audit
+    from stocksense.operators.merge import sync_snapshot
+    from stocksense.plans.reservations import AUDIT_CLOCK
+
+    prev_clock = AUDIT_CLOCK.replace(month=1)
+    stored = stamp_audit(previous_street_map(spark, data_dir).filter(F.col("numbering").isNotNull()),
+                         prev_clock, "streets_batch")
+    new = _street_map(spark, data_dir).filter(F.col("numbering").isNotNull())
+    return sync_snapshot(stored, new, S.STREET_MAP_KEY, AUDIT_CLOCK, "streets_batch")
+
+
+def address_masters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each address master and of the unknown-province report."""
+    from pyspark.sql import functions as F
+
+    matched = _matched(spark, data_dir)
+    (regions,) = tables(spark, data_dir, "region_provinces")
+    parts = [
+        S.postcode_master(matched).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("zip_codes").alias("master"), "rows"),
+        S.town_master(matched).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("towns").alias("master"), "rows"),
+        S.unknown_province_streets(_street_map(spark, data_dir), regions).agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")).select(
+            F.lit("unknown_province_rows").alias("master"), "rows"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -152,3 +152,18 @@ def vanished_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored reservations absent from the snapshot the stream produces."""
     old = _target(spark, data_dir).select(*_cols())
     return M.vanished_keys(old, order_reservations(spark, data_dir), O.RESERVATION_KEY)
+
+
+def refresh_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three lookups the order stream loads (and reloads every six hours), with their sizes."""
+    from pyspark.sql import functions as F
+
+    from stocksense.sources.tables import table_path
+    from stocksense.streaming.orders import LookupCache, table_lookups
+
+    cache = LookupCache(table_lookups(table_path(data_dir, "article_master"), table_path(data_dir, "stores")))
+    articles, stores, actions = cache.get(spark)
+    names = ("article_codes", "store_codes", "actions")
+    parts = [df.agg(F.count(F.lit(1)).alias("entries")).select(F.lit(n).alias("lookup"), "entries")
+             for n, df in zip(names, (articles, stores, actions))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
