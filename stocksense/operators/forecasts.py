@@ -35,10 +35,13 @@ def forecast_choice(forecasts: DataFrame, p: AtpParams, first: int, last: int) -
         kind == F.lit(STORE_KIND),
         F.coalesce(F.nullif(F.col("promo_sales_forecast"), F.lit(0.0)), F.col("regular_sales_forecast"), F.lit(0.0)),
     ).otherwise(F.coalesce(F.col("regular_sales_forecast"), F.lit(0.0)))
-    rank = F.when(kind == F.lit(STORE_KIND), F.lit(0)).otherwise(F.lit(1))
+    is_store = kind == F.lit(STORE_KIND)
     f = f.select(*PAIR, day_offset(local_day("date_sale", p.zone), p.run_day).alias("day_offset"),
-                 F.struct(rank.alias("r"), value.alias("v")).alias("c"))
-    return f.groupBy(*PAIR, "day_offset").agg(F.min("c").alias("c")).select(*PAIR, "day_offset", F.col("c.v").alias("forecast"))
+                 F.when(is_store, value).alias("_store"), F.when(~is_store, value).alias("_platform"))
+    # Two plain minimums keep the aggregate hash-based (and combined map-side):
+    # any store row gives a non-null store minimum, which wins.
+    g = f.groupBy(*PAIR, "day_offset").agg(F.min("_store").alias("_s"), F.min("_platform").alias("_p"))
+    return g.select(*PAIR, "day_offset", F.coalesce("_s", "_p").alias("forecast"))
 
 
 def forecast_series(forecasts: DataFrame, p: AtpParams) -> DataFrame:
