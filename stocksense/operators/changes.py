@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocksense.config import ORDER_TEXT_ZONE
+from stocksense.functions.plan import computed_once
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -80,16 +81,6 @@ def applied_form(table: TargetTable) -> TargetTable:
     return TargetTable(table.name, ((table.keys[0], "string"), ("attrs", "array<string>")), table.keys)
 
 
-def _computed_once(df: DataFrame) -> DataFrame:
-    """Hand the rows through a one-element generator.
-
-    Filters on the result (such as ``reason IS NULL``) then stay above this
-    point instead of being pushed down and re-inlined into the payload
-    expressions below, which would rebuild the payload map once per use.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def _lit_map(d: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in d.items() for x in kv])
 
@@ -115,14 +106,14 @@ def parse(messages: DataFrame) -> DataFrame:
     )
     m = m.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    return m.select(
+    return computed_once(m.select(
         *MESSAGE_ID, "timestamp",
         F.when(ok, F.try_variant_get(table_v, "$", "string")).alias("table_name"),
         F.when(ok, op).alias("operation"),
         F.when(ok, data).alias("data"),
         F.when(ok, F.size(data)).alias("n_keys"),
         "reason",
-    )
+    ))
 
 
 def parse_changes(parsed: DataFrame) -> DataFrame:
@@ -223,7 +214,7 @@ def type_payload(routed: DataFrame, table: TargetTable, as_upsert: bool = False)
     r = routed.select(*base, nm.alias("_nm"), collide.alias("_collide"))
     r = r.select(*base, "_collide", F.map_keys("_nm").alias("_keys"),
                  *[F.try_element_at(F.col("_nm"), F.lit(c)).alias("_v_" + c) for c in table.names])
-    r = _computed_once(r.select(*base, "_collide",
+    r = computed_once(r.select(*base, "_collide",
                  *[F.array_contains("_keys", F.lit(c)).alias("_p_" + c) for c in table.names],
                  *[F.col("_v_" + c) for c in table.names]))
     need_all = F.lit(True) if as_upsert else (F.col("operation") != F.lit("delete"))
@@ -262,7 +253,7 @@ def type_wide_payload(routed: DataFrame, table: TargetTable, as_upsert: bool = F
     nm, collide = normalized_payload(F.col("data"))
     base = [*MESSAGE_ID, "timestamp", "operation"]
     r = routed.select(*base, nm.alias("_nm"), collide.alias("_collide"))
-    r = _computed_once(r.select(*base, "_collide", F.try_element_at(F.col("_nm"), F.lit(key)).alias("_k"),
+    r = computed_once(r.select(*base, "_collide", F.try_element_at(F.col("_nm"), F.lit(key)).alias("_k"),
                  F.transform(names, lambda c: F.try_element_at(F.col("_nm"), c)).alias("_vs")))
     need_all = F.lit(True) if as_upsert else (F.col("operation") != F.lit("delete"))
     missing = F.col("_k").isNull() | (need_all & F.exists("_vs", lambda v: v.isNull()))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from stocksense.config import EXCLUDED_ORDER_TYPES, FOOD_SITES, ORDER_TEXT_ZONE, RESERVATION_ACTIONS
 from stocksense.functions.dates import parse_order_timestamp
 from stocksense.functions.joins import broadcast_if_small
+from stocksense.functions.plan import computed_once
 from stocksense.functions.text import fold_status
 from stocksense.operators.merge import latest_per_key
 
@@ -46,7 +47,7 @@ def decode(events: DataFrame) -> DataFrame:
     def get(path, t):
         return F.when(ok, F.try_variant_get("_v", path, t))
 
-    return d.select(
+    return computed_once(d.select(
         *MESSAGE_ID, "timestamp", "malformed",
         get("$.omsOrderId", "string").alias("order_id"),
         get("$.siteId", "string").alias("site_id"),
@@ -60,7 +61,7 @@ def decode(events: DataFrame) -> DataFrame:
     ).withColumns({
         "n_items": F.when(F.col("_ni") >= 0, F.col("_ni")),
         "n_groups": F.when(F.col("_ng") >= 0, F.col("_ng")),
-    }).drop("_ni", "_ng")
+    }).drop("_ni", "_ng"))
 
 
 def decode_orders(events: DataFrame) -> DataFrame:
