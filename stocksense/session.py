@@ -42,3 +42,33 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     d = spark.sparkContext.getCheckpointDir()
     return d or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, target_partition_bytes: int = 128 << 20) -> dict:
+    """Session settings sized for a large input.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (never fewer than twice the cores) and AQE coalesces them at run
+    time; scans split at the same size, and skewed join partitions are split
+    once they exceed five times the median.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    size = f"{target_partition_bytes // (1 << 20)}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict) -> SparkSession:
+    """Apply runtime SQL settings to a running session."""
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return spark

@@ -34,3 +34,13 @@ def test_service_factor(spark, nsp, nst, ns):
 def test_rotation(spark, rotation, pct):
     df = spark.createDataFrame([(rotation,)], "rotation string")
     assert df.select(rotation_pct("rotation", P).alias("p")).first().p == pct
+
+
+def test_cluster_settings_scale_with_input():
+    from stocksense.session import cluster_settings
+
+    small = cluster_settings(1 << 20, executor_cores=8)
+    big = cluster_settings(100 << 40, executor_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
