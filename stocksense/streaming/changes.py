@@ -72,6 +72,9 @@ class ChangeStreamJob:
             routed = C.route(parsed).persist()
             clock = self.clock()
             for table, typed in C.typed_targets(routed):
+                # Only tables this batch changes get a new version; readers take the latest one.
+                if typed.filter(F.col("reason").isNull()).limit(1).count() == 0:
+                    continue
                 current = self.table(table).read(spark, before=version)
                 out = C.apply_changes(typed, table, current, audit=(clock, self.user))
                 self.table(table).write(out, version)
