@@ -40,20 +40,6 @@ def day_offset(day, run_day: dt.date) -> Column:
     return F.datediff(_col(day), F.lit(run_day))
 
 
-def local_midnight_literal(day: dt.date, zone: str) -> Column:
-    """Constant instant of local midnight, folded by the optimizer.
-
-    Used as a literal bound on raw timestamp columns so the filter reaches
-    the Parquet scan.
-    """
-    return local_midnight(day, zone)
-
-
-def wall_time_in_zone(wall_ts: Column, zone: str) -> Column:
-    """Reinterpret a parsed wall-clock timestamp (read as UTC) in ``zone``."""
-    return F.to_utc_timestamp(wall_ts, zone)
-
-
 def parse_local_timestamp(text, fmt: str, zone: str, default=None) -> Column:
     """Wall-clock text in ``zone`` to an instant; bad text gives ``default``.
 

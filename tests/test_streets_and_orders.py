@@ -80,3 +80,35 @@ def test_items_match_groups_of_their_own_message(spark):
     flat = O.flatten_orders(dec).orderBy("offset", "item_pos").collect()
     assert [(r.offset, r.item_pos, r.sms_size_color, r.picking_text, r.delivery_text) for r in flat] == [
         (0, 0, "A", "p1", None), (1, 0, "B", "p2", "d2")]
+
+
+def test_local_text_and_calendar(spark):
+    from stocksense.functions.dates import local_day, local_midnight, parse_local_timestamp
+
+    df = spark.createDataFrame([("2026-03-29 03:30:00",), ("2026-03-28 23:30:00",), ("bad",)], "t string")
+    got = df.select(parse_local_timestamp(F.col("t"), "yyyy-MM-dd HH:mm:ss", "Europe/Paris",
+                                          default=F.lit(dt.datetime(1970, 1, 1))).alias("ts")).collect()
+    assert [r.ts for r in got] == [dt.datetime(2026, 3, 29, 1, 30), dt.datetime(2026, 3, 28, 22, 30),
+                                   dt.datetime(1970, 1, 1)]
+    # Across the clock change local days still step by one calendar day.
+    days = spark.createDataFrame([(dt.date(2026, 3, 29),), (dt.date(2026, 3, 30),)], "d date")
+    mids = [r.m for r in days.select(local_midnight(F.col("d"), "Europe/Paris").alias("m")).collect()]
+    assert mids == [dt.datetime(2026, 3, 28, 23), dt.datetime(2026, 3, 29, 22)]
+    back = spark.createDataFrame([(m,) for m in mids], "m timestamp").select(local_day(F.col("m"), "Europe/Paris").alias("d"))
+    assert [r.d for r in back.collect()] == [dt.date(2026, 3, 29), dt.date(2026, 3, 30)]
+
+
+def test_backfill_modes_write_one_history(spark, data_root, scratch):
+    import os
+
+    from stocksense.config import RunContext
+    from stocksense.plans import jobs as J
+    from stocksense.sources.tables import read_table
+
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "street_lines")
+    run = RunContext(clock=dt.datetime(2026, 3, 16), user="backfill")
+    J.run_ingest_streets(spark, lines, scratch, run, mode="types")
+    assert os.listdir(os.path.join(scratch, "history")) == ["street_types"]
+    J.run_ingest_streets(spark, lines, scratch, run, mode="stretches")
+    assert sorted(os.listdir(os.path.join(scratch, "history"))) == ["street_stretches", "street_types"]
+    assert not os.path.exists(os.path.join(scratch, "zip_codes_street_map"))
