@@ -141,19 +141,28 @@ def order_line_actions(acted: DataFrame) -> DataFrame:
     return acted.select(*MESSAGE_ID, "item_pos", "order_id", "site_id", "matnr", "werks", "action", "sherpa_order_status")
 
 
-def reservation_upserts(acted: DataFrame, zone: str = ORDER_TEXT_ZONE) -> DataFrame:
-    """Reservation rows that ALTA lines write: amount, unit and local times."""
-    alta = acted.filter(F.col("action") == F.lit("ALTA"))
+def with_reservation_values(acted: DataFrame, zone: str = ORDER_TEXT_ZONE) -> DataFrame:
+    """Acted lines with the reservation values an ALTA writes: amount, unit and local times.
+
+    Variable weight: gross weight / 1000 in KG (not multiplied by quantity);
+    otherwise the quantity in EA.
+    """
     vw = F.coalesce(F.col("variable_weight"), F.lit(False))
     amount = F.when(vw, F.col("gross_weight") / F.lit(1000.0)).otherwise(F.col("quantity").cast("double"))
     unit = F.when(vw, F.lit("KG")).otherwise(F.lit("EA"))
-    return alta.select(
-        *MESSAGE_ID, "item_pos", "matnr", "werks", "order_id", "site_id",
+    return acted.select(
+        *MESSAGE_ID, "item_pos", "matnr", "werks", "order_id", "site_id", "action",
         parse_order_timestamp("picking_text", zone).alias("order_date"),
         parse_order_timestamp("creation_text", zone).alias("order_preparation_date"),
         parse_order_timestamp("delivery_text", zone).alias("order_delivery_date"),
         unit.alias("unit_measure"), amount.alias("amount"), "sherpa_order_status",
-    ).filter(F.col("amount").isNotNull())
+    )
+
+
+def reservation_upserts(acted: DataFrame, zone: str = ORDER_TEXT_ZONE) -> DataFrame:
+    """Reservation rows that ALTA lines write; rows without an amount drop."""
+    v = with_reservation_values(acted.filter(F.col("action") == F.lit("ALTA")), zone)
+    return v.filter(F.col("amount").isNotNull()).drop("action")
 
 
 def latest_changes(upserts: DataFrame) -> DataFrame:
@@ -162,14 +171,17 @@ def latest_changes(upserts: DataFrame) -> DataFrame:
     return latest_per_key(u, RESERVATION_KEY, ["partition", "offset", "item_pos"]).select(*RESERVATION_KEY, *RESERVATION_VALUES)
 
 
-def reservation_candidates(upserts: DataFrame, acted: DataFrame) -> DataFrame:
-    """ALTA upserts and BAJA releases, reduced to the latest per key."""
-    alta = upserts.select("partition", "offset", "item_pos", *RESERVATION_KEY, F.lit("ALTA").alias("action"),
-                          *RESERVATION_VALUES)
-    baja = acted.filter(F.col("action") == F.lit("BAJA")).select(
-        "partition", "offset", "item_pos", *RESERVATION_KEY, F.lit("BAJA").alias("action"),
-        *[F.lit(None).cast(alta.schema[c].dataType).alias(c) for c in RESERVATION_VALUES])
-    return latest_per_key(alta.unionByName(baja), RESERVATION_KEY, ["partition", "offset", "item_pos"])
+def reservation_candidates(acted: DataFrame, zone: str = ORDER_TEXT_ZONE) -> DataFrame:
+    """ALTA upserts (with an amount) and BAJA releases, reduced to the latest per key.
+
+    Both come from one pass over the acted lines; a BAJA carries no values.
+    """
+    v = with_reservation_values(acted, zone)
+    alta = F.col("action") == F.lit("ALTA")
+    v = v.filter(~alta | F.col("amount").isNotNull())
+    v = v.select("partition", "offset", "item_pos", *RESERVATION_KEY, "action",
+                 *[F.when(alta, F.col(c)).alias(c) for c in RESERVATION_VALUES])
+    return latest_per_key(v, RESERVATION_KEY, ["partition", "offset", "item_pos"])
 
 
 def apply_reservations(current: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def _target(spark, data_dir) -> DataFrame:
 def order_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservation table after the whole order stream is applied."""
     acted = _acted(spark, data_dir)
-    cand = O.reservation_candidates(O.reservation_upserts(acted), acted)
+    cand = O.reservation_candidates(acted)
     return O.apply_reservations(_target(spark, data_dir), cand)
 
 
