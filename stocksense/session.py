@@ -39,9 +39,19 @@ def build_session(master: str = "local[*]", app: str = "stocksense", shuffle_par
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    return d or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``), if any.
+
+    When the setting is present but the context has no folder yet, the
+    context is pointed at it so ``checkpoint()`` writes there.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
+    if d:
+        return d
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+    return named
 
 
 def cluster_settings(input_bytes: int, executor_cores: int, target_partition_bytes: int = 128 << 20) -> dict:
