@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksense.llm import quality, simhash, token_counts
+from stocksense.llm import contamination, language, mixing, pseudonyms, quality, simhash, token_counts
 from stocksense.llm.common import crc_remainder, documents
 from stocksense.sources.tables import read_table
 
@@ -29,3 +29,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies that it belongs to."""
     return simhash.near_duplicates(documents(spark, data_dir))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms; the key comes from PSEUDONYM_KEY if set."""
+    docs = documents(spark, data_dir, "doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "change this key"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a training mix takes from every document, with sources weighed 5, 2, 1 in turn."""
+    mixed = mixing.mix_sources(documents(spark, data_dir), keep=["doc_id"])
+    return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, which would spoil an evaluation."""
+    return contamination.find_passages(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the ids never takes part in training, so errors can be measured."""
+    docs, held_out = documents(spark, data_dir, "doc_id", "text", "lang"), crc_remainder(F.col("doc_id"), 4) == 2
+    models = language.train_languages(docs.where(~held_out))
+    found = language.identify_language(docs.drop("lang"), models)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "entropy", "accepted")

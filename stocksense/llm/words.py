@@ -49,7 +49,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``n`` of each."""
     global _powers, _inverse
     if len(_powers) < n:
@@ -104,7 +104,7 @@ def hashed_tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
         ends = np.append(starts[1:], b - a)
         keep = kind[starts] != 0
         starts, ends = starts[keep], ends[keep]
-        powers, inverse = _power_tables(b - a + 1)
+        powers, inverse = power_tables(b - a + 1)
         total = np.zeros(b - a + 1, np.uint64)
         np.cumsum((_FOLD[part] + np.uint64(1)) * powers[: b - a], out=total[1:])
         hashes.append(mix((total[ends] - total[starts]) * inverse[starts]))
