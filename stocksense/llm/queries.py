@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksense.llm import contamination, language, mixing, pseudonyms, quality, simhash, token_counts
+from stocksense.llm import contamination, hidden_markov, language, mixing, pseudonyms, quality, simhash, token_counts
 from stocksense.llm.common import crc_remainder, documents
 from stocksense.sources.tables import read_table
 
@@ -54,3 +54,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language.train_languages(docs.where(~held_out))
     found = language.identify_language(docs.drop("lang"), models)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "entropy", "accepted")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a hidden Markov model; a fifth of the ids never takes part in training."""
+    held_out = crc_remainder(F.col("doc_id"), 5) == 1
+    docs = documents(spark, data_dir, "doc_id", "text").withColumn("held_out", held_out)
+    return hidden_markov.score_documents(docs)

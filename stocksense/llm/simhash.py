@@ -197,3 +197,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     linked = joined.where("root is not null").groupBy("root").agg(F.min("first").alias("least"))
     named = joined.join(linked, "root", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
     return prints.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """``docs`` with one row of each group of near copies, that of the lowest ``doc_id``.
+
+    Rows that share an id count as one document.
+    """
+    groups = near_duplicates(docs, shingle, radius)
+    others = groups.where("not doc_id <=> component_id").select(F.col("doc_id").alias("other")).distinct()
+    kept = docs.join(others, F.col("doc_id").eqNullSafe(F.col("other")), "left_anti")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("other"))
+    if repeated.isEmpty():
+        return kept
+    again = F.col("doc_id").eqNullSafe(F.col("other"))
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
