@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stocksense.llm.common import stored
 
-BITS, PARTS = 64, 3
+BITS, PARTS = 64, 2
 
 
 def text_fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
