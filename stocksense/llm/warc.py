@@ -23,9 +23,9 @@ RECORD_START = b"\r\nWARC/1."
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 of a binary column in upper-case base 32."""
-    digest = F.sha1(payload)
-    groups = [F.lpad(F.conv(digest.substr(5 * k + 1, 5), 16, 32), 4, "0") for k in range(8)]
-    return F.translate(F.upper(F.concat(*groups)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    groups = lambda digest: F.concat(*[F.lpad(F.conv(digest.substr(5 * k + 1, 5), 16, 32), 4, "0") for k in range(8)])
+    digits = F.transform(F.array(F.sha1(payload)), groups)[0]  # the lambda keeps Spark from hashing once for each group
+    return F.translate(F.upper(digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def _cut(data: Column, size: int) -> Column:
