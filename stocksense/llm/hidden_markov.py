@@ -227,13 +227,13 @@ def score_documents(docs: DataFrame, states: int = STATES, passes: int = PASSES)
                 within = np.where(common, 0.0, np.log10((total + 0.5) / np.maximum(mass[rare], 0.5)))
                 codes, offsets = np.frombuffer(row["codes"], np.int32), np.append(0, np.cumsum(row["lengths"]))
                 sums = lambda values: np.diff(np.append(0.0, np.cumsum(values[codes]))[offsets])
-                values = [row["ids"], row["train"], row["lengths"], symbol[codes].tobytes(), sums(within).tolist()]
+                values = [row["block"], row["ids"], row["train"], row["lengths"], symbol[codes].tobytes(), sums(within).tolist()]
                 values += [sums(np.log10((total + 0.5) / floor)).tolist(), np.rint(sums((total > 0).astype(float))).astype(int).tolist()]
-                yield pa.record_batch([pa.array([v], k) for v, k in zip(values, (batch.schema.field("ids").type, pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.list_(pa.int64())))], names)
+                yield pa.record_batch([pa.array([v], k) for v, k in zip(values, (pa.string(), batch.schema.field("ids").type, pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.list_(pa.int64())))], names)
 
-    names = ["ids", "train", "lengths", "symbols", "within", "base", "known"]
+    names = ["block", "ids", "train", "lengths", "symbols", "within", "base", "known"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"ids array<{kind}>, train array<boolean>, lengths array<long>, symbols binary, within array<double>, base array<double>, known array<long>"
+    schema = f"block string, ids array<{kind}>, train array<boolean>, lengths array<long>, symbols binary, within array<double>, base array<double>, known array<long>"
     found = counts.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("found"))
     coded = stored(blocks.drop("seen", "tokens").join(found, "block").mapInArrow(code, schema))
     model = _train(coded, share, states, passes)
@@ -256,9 +256,10 @@ def _train(coded: DataFrame, share: np.ndarray, states: int, passes: int) -> Mod
     spark, random = coded.sparkSession, np.random.default_rng(5)
     emit = share[:, None] * np.exp(random.normal(0, 0.5, (len(share), states))) + 1e-12
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(axis=0))
-    first = coded.where(F.array_contains("train", True)).orderBy(F.desc(F.size("ids")), F.col("ids").cast("string")).select("train", "lengths", "symbols").head()
-    if first is None:
+    least = coded.where(F.array_contains("train", True)).agg(F.min(F.struct(-F.size("ids"), F.xxhash64("ids"), "block"))["block"]).first()[0]
+    if least is None:
         return model
+    first = coded.where(F.col("block") == least).select("train", "lengths", "symbols").first()
     block = np.frombuffer(first.symbols, np.uint16), np.append(0, np.cumsum(first.lengths)), np.array(first.train)
     for _ in range(FIRST_PASSES):
         model = refit(_count_block(*block, model), share)

@@ -90,7 +90,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     Other columns stay as they are.  An empty or null text gets the bias alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != "score"]
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
@@ -100,4 +100,4 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             total = SCALE * np.diff(sums) / np.maximum(1, np.diff(offsets)) + weights[-1]
             yield pa.record_batch([*[batch.column(c) for c in columns], pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], [*columns, "score"])
 
-    return docs.mapInArrow(run, docs.drop("score").schema.add("score", "double"))
+    return docs.mapInArrow(run, docs.select(columns).schema.add("score", "double"))

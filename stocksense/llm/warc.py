@@ -133,7 +133,7 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
             for value, file in zip(batch.column("value"), batch.column("file").to_pylist()):
                 value = value.as_py()
                 if pending and pending[0] == file and pending[2] + int(pending[1].get("content-length", 0)) > sum(map(len, pending[3])):
-                    pending[3] += [RECORD_START, value]
+                    pending[3].extend([RECORD_START, value])
                     continue
                 if pending:
                     rows.append(parsed(b"".join(pending[3]), *pending[1:3]))
