@@ -11,15 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(38,18)"
+# Decimals that hold a double's digits: below 1e12, and below 1e26, where doubles have no third decimal to judge.
+EXACT = ((1e12, "decimal(37,24)"), (1e26, "decimal(37,10)"))
 
 
 def round_half_down_3(x: Column) -> Column:
     """Round to 3 decimals, ties toward minus infinity, on the value's text."""
-    return F.ceil(x.cast(EXACT) - F.expr("0.0005BD"), F.lit(3)).cast("double")
+    rounded = x  # larger values are whole already
+    for below, kind in reversed(EXACT):
+        exact = F.ceil(x.cast(kind) - F.expr("0.0005BD"), F.lit(3)).cast("double")
+        rounded = F.when(F.abs(x) < below, exact).otherwise(rounded)
+    return rounded
 
 
 def round_by_unit(x: Column, unit: Column, piece_unit: str = "EA") -> Column:
     """``max(0, floor(x))`` for pieces, else ``max(0, round_half_down_3(x))``."""
-    rounded = F.when(unit == F.lit(piece_unit), F.floor(x).cast("double")).otherwise(round_half_down_3(x))
+    rounded = F.when(unit == F.lit(piece_unit), F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)).otherwise(round_half_down_3(x))
     return F.greatest(F.lit(0.0), rounded)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stocksense.config import AtpParams
 from stocksense.functions.dates import day_offset, local_day, local_midnight
-from stocksense.functions.joins import broadcast_if_small
 from stocksense.functions.rounding import round_by_unit
 from stocksense.operators.series import PAIR, array_to_long, elem, long_to_array
 from stocksense.operators.stock import rotation_pct, sales_of_day, stock_per_pair, store_profile
@@ -71,7 +70,7 @@ def atp_inputs(base: DataFrame, stock: DataFrame, movements: DataFrame, stores:
         j = j.join(arrivals, PAIR, "left")
     else:
         j = j.withColumn("arrivals", F.lit(None).cast("array<double>"))
-    prof = broadcast_if_small(store_profile(stores, p))
+    prof = store_profile(stores, p)
     j = j.join(prof, "werks", "left")
     return j.select(
         *PAIR,

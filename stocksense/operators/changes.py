@@ -138,7 +138,7 @@ def route_changes(routed: DataFrame) -> DataFrame:
 def normalize_key(k: Column) -> Column:
     """Lower-case; a leading '/' is dropped and the other '/' become '_'."""
     low = F.lower(k)
-    return F.when(low.startswith("/"), F.regexp_replace(F.substring(low, 2, 1 << 20), "/", "_")).otherwise(low)
+    return F.when(low.startswith("/"), F.regexp_replace(F.regexp_replace(low, "^/", ""), "/", "_")).otherwise(low)
 
 
 def normalized_payload(data: Column) -> tuple[Column, Column]:
@@ -155,6 +155,8 @@ def _is_whole(s: Column) -> Column:
     return s.isin(*INT_TYPES) | s.rlike(r"^DECIMAL\([0-9]+,0\)$")
 
 
+# Epoch milliseconds beyond this don't fit a timestamp.
+MOST_MS = (2**63 - 1) // 1000
 TS_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TS_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -168,7 +170,8 @@ def change_timestamp(v: Column, zone: str = ORDER_TEXT_ZONE) -> tuple[Column, Co
     """
     s = F.schema_of_variant(v)
     text = F.try_variant_get(v, "$", "string")
-    from_ms = F.timestamp_millis(F.try_variant_get(v, "$", "bigint"))
+    ms = F.try_variant_get(v, "$", "bigint")
+    from_ms = F.when(ms.between(-MOST_MS, MOST_MS), F.timestamp_millis(ms))
     wall = (F.when(text.rlike(TS_SECONDS), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
             .when(text.rlike(TS_DAY), F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))))
     ts = F.when(_is_whole(s), from_ms).when(s == F.lit("STRING"), F.to_utc_timestamp(wall, zone))

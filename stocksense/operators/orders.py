@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from stocksense.config import EXCLUDED_ORDER_TYPES, FOOD_SITES, ORDER_TEXT_ZONE, RESERVATION_ACTIONS
 from stocksense.functions.dates import parse_order_timestamp
-from stocksense.functions.joins import broadcast_if_small
 from stocksense.functions.plan import computed_once
 from stocksense.functions.text import fold_status
 from stocksense.operators.merge import latest_per_key
@@ -108,8 +107,8 @@ def check_lines(flat: DataFrame, articles_dict: DataFrame, stores_dict: DataFram
     """Transcode article and store codes and give each line its first failing check."""
     code = F.when(F.col("site_id").isin(*FOOD_SITES), F.concat(F.col("sms_id"), F.lit("0000"))).otherwise(F.col("sms_size_color"))
     x = flat.withColumn("article_code", code)
-    x = x.join(broadcast_if_small(articles_dict).withColumnRenamed("code_legacy", "article_code"), "article_code", "left")
-    x = x.join(broadcast_if_small(stores_dict).withColumnRenamed("zsiteatica", "location_id"), "location_id", "left")
+    x = x.join(articles_dict.withColumnRenamed("code_legacy", "article_code"), "article_code", "left")
+    x = x.join(stores_dict.withColumnRenamed("zsiteatica", "location_id"), "location_id", "left")
     ot = F.col("order_type")
     reason = (
         F.when(F.col("location_id").isNull(), F.lit("null_store"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stocksense.config import BUSINESS_ZONE
 from stocksense.functions.dates import local_day, parse_yyyymmdd_midnight
-from stocksense.functions.joins import broadcast_if_small
 
 CHARSET = "ISO-8859-1"
 
@@ -225,7 +224,7 @@ def stale_load(target_map: DataFrame, new_stretches: DataFrame, col: str = "ine_
 
 
 def _regions(regions: DataFrame) -> DataFrame:
-    return broadcast_if_small(regions.select(F.col("regio").alias("bland"), "spras", "land1", "codauto"))
+    return regions.select(F.col("regio").alias("bland"), "spras", "land1", "codauto")
 
 
 def with_region(street_map: DataFrame, regions: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 Per micro-batch: parse, route and strictly type the messages, apply the
 valid ones per target in offset order onto the stored version of each
 table (stamping audit columns), append history rows for the tables that
-keep one, write the rejects with their first reason, and record the next
-offset of every topic partition.  Each output is written under the batch id,
-so a retried batch rewrites instead of duplicating; Spark commits the
-source offsets only after ``foreachBatch`` returns.
+keep one, write the rejects with their first reason, and last record the next
+offset of every topic partition (see ``progress``).  Messages that are below
+it are left out, so retries, restarts and replays change nothing.
 """
 
 from __future__ import annotations
@@ -22,18 +21,12 @@ from pyspark.sql import types as T
 from stocksense.functions.dates import utc_now
 from stocksense.operators import changes as C
 from stocksense.sources.sinks import VersionedTable, with_audit_schema, write_batch
+from stocksense.streaming.progress import Progress, write_version
 
 _SPARK_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType(),
                 "bigint": T.LongType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
                 "array<string>": T.ArrayType(T.StringType())}
 
-OFFSETS_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("messages", T.LongType()), T.StructField("first_offset", T.LongType()),
-    T.StructField("next_offset", T.LongType()),
-])
-
-
 def table_schema(table: C.TargetTable) -> T.StructType:
     form = C.applied_form(table)
     fields = [T.StructField(c, _SPARK_TYPES[t]) for c, t in form.columns]
@@ -60,33 +53,29 @@ class ChangeStreamJob:
     def table(self, t: C.TargetTable) -> VersionedTable:
         return VersionedTable(f"{self.root}/tables/{t.name}", table_schema(t))
 
-    def offsets(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/offsets", OFFSETS_SCHEMA)
+    def offsets(self) -> Progress:
+        return Progress(f"{self.root}/offsets")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
-        batch = batch.persist()
+        version = self.offsets().next_version(spark)
+        batch = self.offsets().unseen(batch).persist()
         try:
+            if batch.isEmpty():
+                return
             parsed = C.parse(batch)
             routed = C.route(parsed).persist()
             clock = self.clock()
             for table, typed in C.typed_targets(routed):
                 # Only tables this batch changes get a new version; readers take the latest one.
-                if typed.filter(F.col("reason").isNull()).limit(1).count() == 0:
-                    continue
+                changed = not typed.filter(F.col("reason").isNull()).isEmpty()
                 current = self.table(table).read(spark, before=version)
-                out = C.apply_changes(typed, table, current, audit=(clock, self.user))
-                self.table(table).write(out, version)
+                out = C.apply_changes(typed, table, current, audit=(clock, self.user)) if changed else current
+                write_version(self.table(table), out, version, changed)
             for table in (C.MARA, C.EKPO):
-                write_batch(C.change_history(routed, table), f"{self.root}/history/{table.name}_h", batch_id)
-            write_batch(C.change_rejects(parsed, routed), f"{self.root}/rejects", batch_id)
-            seen = C.stream_offsets(batch)
-            stored = self.offsets().read(spark, before=version)
-            merged = stored.unionByName(seen).groupBy("topic", "partition").agg(
-                F.sum("messages").alias("messages"), F.min("first_offset").alias("first_offset"),
-                F.max("next_offset").alias("next_offset"))
-            self.offsets().write(merged, version, files=1)
+                write_batch(C.change_history(routed, table), f"{self.root}/history/{table.name}_h", version)
+            write_batch(C.change_rejects(parsed, routed), f"{self.root}/rejects", version)
+            self.offsets().advance(batch, version)
             routed.unpersist()
         finally:
             batch.unpersist()

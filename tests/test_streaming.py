@@ -60,6 +60,8 @@ def test_order_stream_equals_batch(spark, data_root, scratch):
     cols = ["matnr", "werks", "order_id", "site_id", "order_date", "order_preparation_date",
             "order_delivery_date", "unit_measure", "amount", "sherpa_order_status"]
     assert rows(job.table().read(spark), cols) == rows(RQ.order_reservations(spark, data), cols)
+    job.run(message_file_stream(spark, src, 3), ckpt + "_new").awaitTermination()  # all again, without a saved position
+    assert rows(job.table().read(spark), cols) == rows(RQ.order_reservations(spark, data), cols)
     rejects = spark.read.parquet(job.rejects_path)
     assert rejects.count() == RQ.order_line_checks(spark, data).filter(F.col("reason").isNotNull()).count()
     assert job.lookups.loads == 1
@@ -89,7 +91,7 @@ def test_change_stream_equals_batch(spark, data_root, scratch):
     landed = land(files, 1, 0)
     job.run(message_file_stream(spark, src, 1), ckpt).awaitTermination()
     land(files, 3, landed)
-    job.run(message_file_stream(spark, src, 1), ckpt).awaitTermination()
+    job.run(message_file_stream(spark, src, 3), ckpt + "_new").awaitTermination()  # old and new ones, without a saved position
     for table, query in ((C.MARA, CQ.apply_changes_mara), (C.MARC, CQ.apply_changes_marc), (C.EKPO, CQ.apply_changes_ekpo)):
         want = query(spark, data)
         assert rows(job.table(table).read(spark), want.columns) == rows(want, want.columns), table.name
