@@ -123,7 +123,7 @@ def pick_files(cands: DataFrame, before_latest: bool = False) -> DataFrame:
 
     Returns exactly two rows (stretches, types) with the file date and
     whether both kinds carry the same date; a kind without a candidate
-    fails the query.
+    fails the query, unless an earlier delivery is asked for.
     """
     c = cands.withColumn("digits", _file_digits(F.col("file_name")))
     if before_latest:
@@ -137,12 +137,13 @@ def pick_files(cands: DataFrame, before_latest: bool = False) -> DataFrame:
     rows = best.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("kind"), F.col(k).alias("f"), agree.alias("dates_agree")) for k, _ in FILE_KINDS
     ])))
-    missing = F.raise_error(F.concat(F.lit("no street file of kind "), F.col("kind")))
-    rows = rows.filter(F.when(F.col("f").isNull(), missing.cast("boolean")).otherwise(F.lit(True)))
+    # Part of the name itself, so that it fails even where only matching names are looked for.
+    missing = F.raise_error(F.concat(F.lit("no street file of kind "), F.col("kind"))).cast("string")
+    name = F.col("f.file_name") if before_latest else F.coalesce(F.col("f.file_name"), missing)
     digits = F.col("f.digits")
     file_date = F.make_date(F.lit(2000) + F.substring(digits, 1, 2).cast("int"),
                             F.substring(digits, 3, 2).cast("int"), F.substring(digits, 5, 2).cast("int"))
-    return rows.select("kind", F.col("f.file_name").alias("file_name"), file_date.alias("file_date"),
+    return rows.select("kind", name.alias("file_name"), file_date.alias("file_date"),
                        F.col("f.lines").alias("lines"), "dates_agree")
 
 

@@ -1,4 +1,4 @@
-"""ATP day-N value and projection on hand-made rows with known results."""
+"""ATP day-N value and projection on rows whose results are worked out beside them."""
 
 import datetime as dt
 
@@ -14,14 +14,11 @@ SCHEMA = ("fresh boolean, unidad_medida string, rotation string, is_open boolean
 
 # fresh, unit, rotation, open, stock, forecast, sold, inbound N-1, inbound N, reserved, ns, atp
 DAY_N = [
-    (False, "EA", "a", True, 200.0, 0.0, 40.0, 10.0, 0.0, 10.0, 0.3, 73.0),
-    (True, "KG", "A+", True, 403.0, 100.0, 55.0, 10.0, 0.0, 1.0, 1.0, 34.6),
-    (False, "KG", "b", False, 503.0, 110.0, 66.0, 0.0, 10.0, 0.0, 1.0, 301.8),
-    (False, "EA", "c", False, 603.0, 110.0, 40.0, 10.0, 0.0, 0.0, 0.505, 487.0),
-    (True, "EA", "a+", True, 202.0, 10.0, 55.0, 0.0, 40.0, 1.2, 0.3, 51.0),
-    (False, "EA", None, True, 503.0, 0.0, 66.0, 10.0, 0.0, 2.01, 0.505, 304.0),
-    (False, "KG", "a+", True, 0.0, 100.0, 0.0, 10.0, 0.0, 0.0, 0.3, 0.0),
-    (True, "KG", "B", True, 403.0, 100.0, -55.0, 10.0, 0.0, 10.0, 1.0, 76.8),
+    (False, "EA", "a", True, 150.0, 12.0, 5.0, 20.0, 0.0, 3.0, 0.5, 60.0),  # 60 - 7 + 10 - 3
+    (True, "KG", "A+", False, 80.5, 9.0, 1.0, 7.0, 4.0, 0.6, 1.0, 19.5),  # 16.1 + 4 - 0.6, closed: no demand
+    (False, "EA", "b", True, 35.0, 30.0, 4.0, 0.0, 0.0, 0.0, 1.0, 0.0),  # 21 - 26, never below 0
+    (False, "KG", "C", True, 12.25, 2.0, 3.0, 1.5, 0.0, 0.1, 0.2, 10.0),  # 9.8 + 0.3 - 0.1, more sold than forecast
+    (True, "EA", None, True, 11.0, 0.0, -2.0, 0.0, 5.0, 0.0, 0.9, 9.0),  # 6.6 - 2 + 4.5, whole pieces
 ]
 
 
@@ -43,11 +40,9 @@ def test_day_n_values(spark):
 
 # unit, ns, fresh, atp0, forecast 1-5, inbound 0-5, reserved 1-5, expected atp 1-5
 PROJECTION = [
-    ("EA", 0.3, False, 83.0, [0, 0, 0, 0, 1], [10, 20, 0, 30, 0, 40], [1, 0, 1, 0, 1], [85, 91, 90, 99, 97]),
-    ("KG", 1.0, True, 35.0, [1100, 5, 13, 40, 141], [0, 10, 20, 0, 40, 200], [1, 0, 1, 0, 1], [0, 15, 1, 1, 59]),
-    ("EA", 0.3, True, 52.0, [10, 120, 13, 40, 10], [40, 20, 30, 10, 50, 40], [0, 0, 0, 0, 1], [48, 0, 0, 0, 1]),
-    ("EA", 0.505, False, 306.0, [11, 100, 13, 14, 1], [80, 80, 80, 10, 50, 0], [0, 0, 0, 0, 1], [335, 275, 302, 293, 316]),
-    ("KG", 0.5, False, 201.0, [11, 100, 13, 14, 1], [1, 2, 3, 4, 5, 6], [0, 0, 0, 0, 1], [190.5, 91.5, 80, 68, 68.5]),
+    ("EA", 0.5, False, 20.0, [3, 4, 5, 6, 7], [7, 0, 10, 1, 0, 2], [0, 2, 0, 0, 1], [20, 14, 14, 8, 0]),
+    ("KG", 0.25, True, 2.0, [1.5, 1, 0, 0.2, 0], [9, 1, 2, 0, 4, 1], [0, 0, 0.1, 0, 0], [0.75, 0.25, 0.15, 0.95, 1.2]),
+    ("EA", 1.0, True, 5.0, [9, 0, 1, 0, 0], [0, 0, 3, 0, 0, 0], [0, 0, 0, 0, 0], [0, 3, 2, 2, 2]),
 ]
 
 

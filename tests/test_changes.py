@@ -150,3 +150,12 @@ def test_history_and_wide_split(spark):
     assert set(halves) == {(1, "W"), (2, "W"), (1, "N")}
     assert halves[(2, "W")][0] == "v151" and len(halves[(2, "W")]) == 160
     assert halves[(1, "N")][-1] == "n150"
+
+
+def test_out_of_range_timestamp_is_not_ok_and_long_keys_stay_whole(spark):
+    value = F.parse_json(F.col("v"))
+    ts, ok = C.change_timestamp(value)
+    rows = spark.createDataFrame([("9223372036854775807",), ("1000",)], "v string").select(ok.alias("ok"), ts.alias("ts")).collect()
+    assert [r.ok for r in rows] == [False, True] and rows[0].ts is None
+    long = "/B/" + "C" * (1 << 20)
+    assert spark.createDataFrame([(long,)], "k string").select(F.length(C.normalize_key(F.col("k")))).first()[0] == len(long) - 1

@@ -15,6 +15,7 @@ P = AtpParams(run_day=dt.date(2026, 3, 16))
 @pytest.mark.parametrize("unit,x,expected", [
     ("EA", 15.5, 15.0), ("EA", -15.6, 0.0), ("KG", 10.120005, 10.12), ("KG", 10.120905, 10.121),
     ("KG", 1.0015, 1.001), ("KG", 1.00151, 1.002), ("L", -0.0004, 0.0), ("KG", 2.9995, 2.999),
+    ("KG", 0.0015000000000000002, 0.002), ("KG", 1e20, 1e20), ("EA", 1e20, 1e20),
 ])
 def test_round_by_unit(spark, unit, x, expected):
     r = spark.range(1).select(round_by_unit(F.lit(x), F.lit(unit)).alias("r")).first().r

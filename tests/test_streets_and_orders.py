@@ -112,3 +112,10 @@ def test_backfill_modes_write_one_history(spark, data_root, scratch):
     J.run_ingest_streets(spark, lines, scratch, run, mode="stretches")
     assert sorted(os.listdir(os.path.join(scratch, "history"))) == ["street_stretches", "street_types"]
     assert not os.path.exists(os.path.join(scratch, "zip_codes_street_map"))
+
+
+def test_absent_street_file_fails_the_queries_that_need_it(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/street_lines.parquet").filter("file_name not like 'TRAM%'")
+    files = S.pick_files(S.candidate_files(lines))
+    with pytest.raises(Exception, match="no street file of kind stretches"):
+        S.parse_fixed_width(S.lines_of(lines, files, "stretches"), S.STRETCHES).collect()
