@@ -132,6 +132,11 @@ def _arrivals(spark, data_dir, p: AtpParams) -> DataFrame:
     return IN.effective_inbound_array(series, art, ST.service_factor(assortment, p), p)
 
 
+def effective_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable supply per pair as an array over the days of the horizon."""
+    return _arrivals(spark, data_dir, params())
+
+
 def effective_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable supply per pair and day after the fresh shift and service factor."""
     return array_to_long(_arrivals(spark, data_dir, params()), PAIR, "arrivals", 0, "arrival_amount")

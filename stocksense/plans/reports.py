@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocksense.operators import analytics as AN
 from stocksense.operators import atp as A
 from stocksense.operators import inbound as IN
+from stocksense.operators import stock as ST
 from stocksense.plans import atp as ATPQ
 from stocksense.plans.common import params, tables
 
@@ -74,3 +75,9 @@ def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assortment rows updated since the incremental cut-off."""
     (a,) = tables(spark, data_dir, "assortment")
     return AN.changed_since(a, ASSORTMENT_CUTOFF).select("matnr", "werks", "mmsta", "ts_update_dlk")
+
+
+def reservations_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign reservations that stock and deliveries won't cover, so that customers can be told."""
+    reservations, stock = tables(spark, data_dir, "campaign_reservations", "stock_positions")
+    return AN.reservations_at_risk(reservations, ST.sellable_stock(stock, params()), ATPQ.effective_arrivals(spark, data_dir), params())
