@@ -34,7 +34,7 @@ _PIECES = regex.compile(
 )
 #: Characters of a text taken at a time.
 CHUNK = 1 << 16
-#: Counts of words, and pairs of tokens, kept at most; beyond that they are made anew when needed.
+#: Counts of words and of pieces, and pairs of tokens, kept at most; beyond that they are made anew when needed.
 WORDS, PAIRS = 1 << 19, 1 << 20
 
 
@@ -74,6 +74,7 @@ class TokenTransducer(dict):
         ]
         self.moves: dict[int, int] = {}
         self.apart: dict[int, bool] = {}
+        self.pieces: dict[str, int] = {}
 
     def encode(self, piece: bytes) -> list[bytes]:
         """The encoding by its definition: merge the pair of least rank until none is left."""
@@ -114,6 +115,8 @@ class TokenTransducer(dict):
 
     def piece(self, data: bytes) -> int:
         """Tokens of one piece."""
+        if data in self.number:
+            return 1
         state, last, total = 0, [0], [0]
         moves, apart, ends = self.moves.get, self.apart.get, self.ends
         for byte in data:
@@ -128,7 +131,15 @@ class TokenTransducer(dict):
         return total[-1]
 
     def __missing__(self, word: str) -> int:
-        n = sum(self.piece(p.encode("utf-8")) for p in _PIECES.findall(word))
+        n, known = 0, self.pieces
+        for p in _PIECES.findall(word):  # words often differ in their punctuation alone
+            if (tokens := known.get(p)) is None:
+                tokens = self.piece(p.encode("utf-8"))
+                if len(p) <= 64:
+                    if len(known) >= WORDS:
+                        known.clear()
+                    known[p] = tokens
+            n += tokens
         if len(word) <= 64:
             if len(self) >= WORDS:
                 self.clear()
