@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocksense.llm.common import stored
+
 #: Blocks for each class of lengths within a source.
 BLOCKS = 256
 
@@ -64,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
         order.alias("draw"),
     ).withColumns({"class": F.floor(8 * F.log2(F.col("size") + 1)).cast("int"), "part": F.pmod("draw", F.lit(BLOCKS)).cast("int")})
     block = ["origin", "class", "part"]
-    blocks = rows.groupBy("source", *block).agg(F.count("*").alias("n"), F.sum("size").alias("size")).checkpoint()
+    blocks = stored(rows.groupBy("source", *block).agg(F.count("*").alias("n"), F.sum("size").alias("size")))
     targets = source_targets(blocks.groupBy("source", "origin").agg(F.sum("size").alias("size")), weights, most)
     line = Window.partitionBy("origin").orderBy("class", "part")
     ahead = blocks.select(*block, (F.sum("n").over(line) - F.col("n")).alias("ahead"))

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from stocksense.llm.common import stored
 
 BITS, PARTS = 64, 2
+#: A fingerprint that more than one in HOT documents share is looked up without a shuffle.
+HOT = 1000
 
 
 def text_fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
@@ -160,16 +162,20 @@ def links(distinct: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the least node that it is connected to, for all nodes of ``edges`` (``a``, ``b``).
+    """``node`` and ``root``, a node that all connected ones share, for all nodes of ``edges`` (``a``, ``b``).
 
-    Each round merges every node into its least neighbour, so chains shorten
-    by at least half; each round's tables are stored.
+    Each round ranks the nodes anew by a hash and merges each into the first
+    of itself and its neighbours.  So even a chain in order of its values
+    shortens by about half a round.  Each round's tables are stored.
     """
     edges = stored(edges)
-    merged = None
+    merged, turn = None, 0
     while not edges.isEmpty():
+        turn += 1
+        ranked = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("rank"), F.col(c).alias("node"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("to")).withColumnRenamed("a", "node"))
+        first = F.least(ranked("a"), F.min(ranked("b")))["node"]
+        least = stored(both.groupBy("a").agg(first.alias("to")).withColumnRenamed("a", "node"))
         if merged is None:
             merged = least.withColumnRenamed("to", "root")
         else:
@@ -191,12 +197,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle))
-    firsts = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    firsts = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     roots = components(links(firsts.select("fp"), radius))
     joined = firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
     linked = joined.where("root is not null").groupBy("root").agg(F.min("first").alias("least"))
-    named = joined.join(linked, "root", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
-    return prints.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    named = stored(joined.join(linked, "root", "left").select("fp", "n", F.coalesce("least", "first").alias("component_id")))
+    # Fewer than HOT fingerprints can hold more than one in HOT documents each; these don't pass through a shuffle.
+    often = F.col("n") * HOT > F.lit(prints.count())
+    hot = F.broadcast(named.where(often).drop("n"))
+    rest = prints.join(hot, "fp", "left_anti").join(named.where(~often).drop("n"), "fp")
+    found = prints.join(hot, "fp").unionByName(rest)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:

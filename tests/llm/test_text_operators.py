@@ -87,6 +87,13 @@ def test_near_duplicates_equal_a_full_comparison(spark):
     assert {r.doc_id: r.fingerprint for r in found} == {i: f"{p:016x}" for i, p in prints.items()}
 
 
+def test_components_of_long_chains(spark):
+    chains = spark.range(600).where("id % 200 > 0").select((F.col("id") - 1).alias("a"), F.col("id").alias("b"))
+    found = {r.node: r.root for r in simhash.components(chains).collect()}
+    assert sorted(found) == list(range(600)) and len(set(found.values())) == 3
+    assert all(found[k] == found[k // 200 * 200] for k in found)
+
+
 def test_quality_and_language_hold_out(spark):
     draw = random.Random(9)
     good = lambda: " ".join(draw.choices(WORDS, k=50))
