@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksense.config import ORDER_TEXT_ZONE
@@ -29,6 +29,8 @@ OPERATIONS = {"i": "insert", "u": "upsert", "x": "update", "d": "delete"}
 TOPIC_SCHEMAS = {"erp.masterdata": "mdata", "erp.assortment": "assortment", "erp.purchasing": "supply"}
 # Payloads with more keys than this go to both halves of a wide table.
 WIDE_COLUMN_LIMIT = 296
+# Offsets whose changes to one key are followed one by one.
+OFFSET_RANGE = 100_000
 
 
 @dataclass(frozen=True)
@@ -378,6 +380,29 @@ def apply_changes(typed: DataFrame, table: TargetTable, current: DataFrame | Non
     return out.select(*keys, *cols).select(*keys, *out_cols)
 
 
+def without_effect(typed: DataFrame, table: TargetTable) -> DataFrame:
+    """Valid changes that changed nothing: inserts of a key that was there, updates and deletes of one that wasn't.
+
+    A key is there after an insert or upsert, and gone after a delete.  Its
+    changes are cut into ranges of offsets: one aggregate tells how each range
+    leaves the key, so no key's changes have to stand in one line.
+    """
+    keys = list(applied_form(table).keys)
+    piece = [*keys, "topic", "partition", "range"]
+    events = typed.filter(F.col("reason").isNull()).select(
+        *keys, *MESSAGE_ID, "operation", F.floor(F.col("offset") / F.lit(OFFSET_RANGE)).alias("range")).repartition(*piece)
+    there = F.when(F.col("operation") != "update", F.col("operation") != "delete")
+    left = events.groupBy(*piece).agg(F.max(F.when(there.isNotNull(), F.struct("offset", there.alias("there"))))["there"].alias("left"))
+    earlier = Window.partitionBy(*keys).orderBy("topic", "partition", "range").rowsBetween(Window.unboundedPreceding, -1)
+    before = left.select(*piece, F.last("left", ignorenulls=True).over(earlier).alias("before"))
+    within = Window.partitionBy(*piece).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    state = F.coalesce(F.last(there, ignorenulls=True).over(within), F.col("before"), F.lit(False))
+    reason = (F.when((F.col("operation") == "insert") & F.col("there"), F.lit("already_present"))
+              .when(F.col("operation").isin("update", "delete") & ~F.col("there"), F.lit("not_found")))
+    judged = events.join(before, piece).withColumn("there", state).withColumn("reason", reason)
+    return judged.filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, F.lit(table.name).alias("target"), "operation", "reason")
+
+
 def change_history(routed: DataFrame, table: TargetTable) -> DataFrame:
     """One history row per message that is valid as an upsert, whatever its event."""
     t = type_payload(routed.filter(F.col("reason").isNull() & (F.col("target") == F.lit(table.name))), table, as_upsert=True)

@@ -159,3 +159,23 @@ def test_out_of_range_timestamp_is_not_ok_and_long_keys_stay_whole(spark):
     assert [r.ok for r in rows] == [False, True] and rows[0].ts is None
     long = "/B/" + "C" * (1 << 20)
     assert spark.createDataFrame([(long,)], "k string").select(F.length(C.normalize_key(F.col("k")))).first()[0] == len(long) - 1
+
+
+@pytest.mark.parametrize("size", [7, 100_000])
+def test_changes_without_effect_match_sequential_replay(spark, monkeypatch, size):
+    monkeypatch.setattr(C, "OFFSET_RANGE", size)
+    rnd = random.Random(11)
+    events = [(rnd.choice("iuxdxx"), rnd.choice(["M1", "M2", "M3"])) for _ in range(150)]
+    there, want = set(), {}
+    for i, (op, key) in enumerate(events):
+        if op == "i" and key in there:
+            want[i] = "already_present"
+        if op in "xd" and key not in there:
+            want[i] = "not_found"
+        if op in "iu":
+            there.add(key)
+        if op == "d":
+            there.discard(key)
+    routed = C.route(C.parse(messages(spark, [marc(op, matnr=key) for op, key in events])))
+    found = C.without_effect(C.type_payload(routed, C.MARC), C.MARC).collect()
+    assert {r.offset: r.reason for r in found} == want and len(found) == len(want)
