@@ -141,9 +141,9 @@ def links(distinct: DataFrame, radius: int = 2) -> DataFrame:
         if threshold >= 0:
             for out in combinations(part, threshold):  # agreement on all other bits of the part
                 mask = _mask(set(part) - set(out))
-                probes.append(F.struct(F.lit(_mask(out)).alias("out"), F.lit(k).alias("part"), F.col("fp").bitwiseAND(F.lit(mask)).alias("value")))
+                probes.append(F.xxhash64(F.lit(_mask(out)), F.lit(k), F.col("fp").bitwiseAND(F.lit(mask))))
     keyed = distinct.select("fp", F.explode(F.array(*probes)).alias("k"))
-    shared = keyed.groupBy("k").count().where("count > 1").select("k")
+    shared = keyed.groupBy("k").count().where("count > 1").select("k").hint("merge")  # grows with the input: not to be broadcast
     candidates = keyed.join(shared, "k", "left_semi").select("fp").distinct()
     near = F.explode(F.sequence(F.lit(-1), F.lit(BITS - 1))).alias("bit")
     flipped = F.expr("case when bit < 0 then 0L else shiftleft(1L, bit) end")
