@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stocksense.llm.common import stored
 
 BITS, PARTS = 64, 2
-#: A fingerprint that more than one in HOT documents share is looked up without a shuffle.
+#: A fingerprint or group that more than one in HOT rows share is looked up without a shuffle.
 HOT = 1000
 
 
@@ -186,6 +186,17 @@ def components(edges: DataFrame) -> DataFrame:
     return merged if merged is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _look_up(rows: DataFrame, names: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows``, ``total`` at most, joined with ``names``, which tells for each ``key`` in ``n`` how many rows have it.
+
+    Fewer than HOT keys can hold more than one in HOT rows each; these don't pass through a shuffle.
+    """
+    often = F.col("n") * HOT > F.lit(total)
+    hot = F.broadcast(names.where(often).drop("n"))
+    rest = rows.join(hot, key, "left_anti").join(names.where(~often).drop("n"), key)
+    return rows.join(hot, key).unionByName(rest)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``docs``.
 
@@ -199,14 +210,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     prints = stored(fingerprints(docs, shingle))
     firsts = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     roots = components(links(firsts.select("fp"), radius))
-    joined = firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-    linked = joined.where("root is not null").groupBy("root").agg(F.min("first").alias("least"))
-    named = stored(joined.join(linked, "root", "left").select("fp", "n", F.coalesce("least", "first").alias("component_id")))
-    # Fewer than HOT fingerprints can hold more than one in HOT documents each; these don't pass through a shuffle.
-    often = F.col("n") * HOT > F.lit(prints.count())
-    hot = F.broadcast(named.where(often).drop("n"))
-    rest = prints.join(hot, "fp", "left_anti").join(named.where(~often).drop("n"), "fp")
-    found = prints.join(hot, "fp").unionByName(rest)
+    joined = stored(firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left"))
+    linked = stored(joined.where("root is not null").groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n")))
+    grouped = _look_up(joined.where("root is not null"), linked, "root", joined.count()).select("fp", "n", "component_id")
+    named = stored(grouped.unionByName(joined.where("root is null").select("fp", "n", F.col("first").alias("component_id"))))
+    found = _look_up(prints, named, "fp", prints.count())
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
