@@ -13,6 +13,8 @@ row.  Each is a max or min over a struct, combined map-side.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,9 @@ from stocksense.functions.plan import computed_once
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
+# Columns that typed changes have besides those of their table.
+RESERVED = {*MESSAGE_ID, "timestamp", "operation", "target", "reason"}
+
 # Operation letters (any case) and their names.
 OPERATIONS = {"i": "insert", "u": "upsert", "x": "update", "d": "delete"}
 # Database schema of each change topic.
@@ -35,13 +40,14 @@ OFFSET_RANGE = 100_000
 
 @dataclass(frozen=True)
 class TargetTable:
-    """A replicated table: name, typed columns in order, key columns."""
+    """A replicated table: name, typed columns in order, key columns, other columns that must not be null."""
 
     name: str
     columns: tuple[tuple[str, str], ...]
     keys: tuple[str, ...]
     history: bool = False
     stamp_event_time: bool = False
+    required: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -76,6 +82,28 @@ WIDE_HALVES = {ZART_ATTR.name: (ZART_ATTR, ZART_ATTR_T002)}
 WIDE_TABLES = {ZART_ATTR.name, ZART_ATTR_T002.name}
 
 
+def defined_tables(settings: DataFrame) -> tuple[dict[str, str], dict[str, TargetTable]]:
+    """Topics and target tables that stored settings define, to be passed on to ``route`` and ``typed_targets``.
+
+    A row of job ``replication`` holds ``{"topic", "table", "columns": [{"name",
+    "type", "key", "nullable"}]}``.  A table is named after its topic and
+    itself; of several definitions the last updated counts.  Columns can't
+    have the names of message fields (RESERVED).
+    """
+    rows = settings.filter("job = 'replication' and value is not null").orderBy("ts_update_dlk", "id").select("value").collect()
+    topics, targets = {}, {}
+    for row in rows:
+        found = json.loads(row["value"])
+        columns, name = found["columns"], f"{found['topic']}.{found['table'].lower()}"
+        if taken := RESERVED & {c["name"] for c in columns}:
+            raise ValueError(f"{name} can't have columns named {sorted(taken)}")
+        topics[found["topic"]] = found["topic"]
+        targets[name] = TargetTable(
+            name, tuple((c["name"], c["type"]) for c in columns), tuple(c["name"] for c in columns if c["key"]),
+            required=tuple(c["name"] for c in columns if not c["key"] and not c["nullable"]))
+    return topics, targets
+
+
 def applied_form(table: TargetTable) -> TargetTable:
     """The table as changes are applied: wide tables keep one ``attrs`` array."""
     if table.name not in WIDE_TABLES:
@@ -122,11 +150,11 @@ def parse_changes(parsed: DataFrame) -> DataFrame:
     return parsed.select(*MESSAGE_ID, "table_name", "operation", "n_keys", "reason")
 
 
-def route(parsed: DataFrame) -> DataFrame:
+def route(parsed: DataFrame, schemas: Mapping[str, str] = TOPIC_SCHEMAS, targets: Mapping[str, TargetTable] = TARGETS) -> DataFrame:
     """Name the target of each valid message: topic schema + lower-cased table."""
-    schema = F.try_element_at(_lit_map(TOPIC_SCHEMAS), F.col("topic"))
+    schema = F.try_element_at(_lit_map(schemas), F.col("topic"))
     name = F.concat(schema, F.lit("."), F.lower("table_name"))
-    known = name.isin(*TARGETS.keys())
+    known = name.isin(*targets.keys())
     return parsed.filter(F.col("reason").isNull()).withColumns({
         "target": F.when(known, name),
         "reason": F.when(~known | name.isNull(), F.lit("unknown_table")),
@@ -191,7 +219,7 @@ def typed_value(v: Column, t: str) -> tuple[Column, Column]:
     elif t == "double":
         good = s.isin(*INT_TYPES, "DOUBLE", "FLOAT") | s.startswith("DECIMAL")
         val = F.try_variant_get(v, "$", "double")
-    elif t in ("int", "bigint"):
+    elif t in ("tinyint", "smallint", "int", "bigint"):
         val = F.try_variant_get(v, "$", t)
         good = _is_whole(s) & val.isNotNull()
     elif t == "boolean":
@@ -232,7 +260,7 @@ def type_payload(routed: DataFrame, table: TargetTable, as_upsert: bool = False)
         val, good = typed_value(F.col("_v_" + c), t)
         typed[c], goods[c] = val, good
     r = r.select(*base, "_collide", missing.alias("_missing"),
-                 *[F.is_variant_null(F.col("_v_" + c)).alias("_n_" + c) for c in table.keys],
+                 *[F.is_variant_null(F.col("_v_" + c)).alias("_n_" + c) for c in (*table.keys, *table.required)],
                  *[(F.col("_p_" + c) & ~goods[c]).alias("_bad_" + c) for c in table.names],
                  *[typed[c].alias(c) for c in table.names])
     checks = []
@@ -240,6 +268,8 @@ def type_payload(routed: DataFrame, table: TargetTable, as_upsert: bool = False)
         if c in table.keys:
             checks.append(F.when(F.col("_n_" + c), F.lit("null_key")).when(F.col("_bad_" + c), F.lit("bad_type")))
         else:
+            if c in table.required:
+                checks.append(F.when(need_all & F.col("_n_" + c), F.lit("null_value")))
             checks.append(F.when(need_all & F.col("_bad_" + c), F.lit("bad_type")))
     reason = (F.when(F.col("_collide"), F.lit("bad_type"))
               .when(F.col("_missing"), F.lit("missing_column"))
@@ -281,11 +311,11 @@ def wide_half_routes(routed: DataFrame, wide: str, limit: int = WIDE_COLUMN_LIMI
     return [(first, rows), (second, rows.filter(F.col("n_keys") > F.lit(limit)))]
 
 
-def typed_targets(routed: DataFrame) -> list[tuple[TargetTable, DataFrame]]:
+def typed_targets(routed: DataFrame, targets: Mapping[str, TargetTable] = TARGETS) -> list[tuple[TargetTable, DataFrame]]:
     """(table, typed rows) for every known target, wide tables per half."""
     valid = routed.filter(F.col("reason").isNull())
     out = []
-    for name, table in TARGETS.items():
+    for name, table in targets.items():
         if name in WIDE_HALVES:
             for half, rows in wide_half_routes(valid, name):
                 out.append((half, type_payload(rows, half)))
@@ -294,9 +324,9 @@ def typed_targets(routed: DataFrame) -> list[tuple[TargetTable, DataFrame]]:
     return out
 
 
-def typed_changes(routed: DataFrame) -> DataFrame:
+def typed_changes(routed: DataFrame, targets: Mapping[str, TargetTable] = TARGETS) -> DataFrame:
     """Validation outcome per routed message and target (half)."""
-    parts = [t.select(*MESSAGE_ID, "target", "operation", "reason") for _, t in typed_targets(routed)]
+    parts = [t.select(*MESSAGE_ID, "target", "operation", "reason") for _, t in typed_targets(routed, targets)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -411,11 +441,11 @@ def change_history(routed: DataFrame, table: TargetTable) -> DataFrame:
     return t.filter(F.col("reason").isNull()).select(uuid.alias("uuid"), F.col("operation").alias("event"), *table.names)
 
 
-def change_rejects(parsed: DataFrame, routed: DataFrame) -> DataFrame:
+def change_rejects(parsed: DataFrame, routed: DataFrame, targets: Mapping[str, TargetTable] = TARGETS) -> DataFrame:
     """Every message that changed no table for being malformed, unroutable or ill-typed."""
     p = parsed.filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, F.lit(None).cast("string").alias("target"), "reason")
     r = routed.filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, "target", "reason")
-    t = typed_changes(routed).filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, "target", "reason")
+    t = typed_changes(routed, targets).filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, "target", "reason")
     return p.unionByName(r).unionByName(t)
 
 

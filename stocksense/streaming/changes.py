@@ -11,8 +11,8 @@ it are left out, so retries, restarts and replays change nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from stocksense.sources.sinks import VersionedTable, with_audit_schema, write_ba
 from stocksense.streaming.progress import Progress, write_version
 
 _SPARK_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType(),
+                "tinyint": T.ByteType(), "smallint": T.ShortType(),
                 "bigint": T.LongType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
                 "array<string>": T.ArrayType(T.StringType())}
 
@@ -35,20 +36,19 @@ def table_schema(table: C.TargetTable) -> T.StructType:
     return with_audit_schema(T.StructType(fields))
 
 
-def all_tables() -> list[C.TargetTable]:
-    out = []
-    for name, table in C.TARGETS.items():
-        out.extend(C.WIDE_HALVES.get(name, (table,)))
-    return out
-
-
 @dataclass
 class ChangeStreamJob:
-    """Output folder and settings of the change replication stream."""
+    """Output folder and settings of the change replication stream.
+
+    ``schemas`` and ``targets`` say which tables are replicated (see
+    ``operators.changes.defined_tables`` for tables defined in settings).
+    """
 
     root: str
     user: str = "cdc_stream"
     clock: Callable[[], dt.datetime] = utc_now
+    schemas: Mapping[str, str] = field(default_factory=lambda: C.TOPIC_SCHEMAS)
+    targets: Mapping[str, C.TargetTable] = field(default_factory=lambda: C.TARGETS)
 
     def table(self, t: C.TargetTable) -> VersionedTable:
         return VersionedTable(f"{self.root}/tables/{t.name}", table_schema(t))
@@ -64,17 +64,17 @@ class ChangeStreamJob:
             if batch.isEmpty():
                 return
             parsed = C.parse(batch)
-            routed = C.route(parsed).persist()
+            routed = C.route(parsed, self.schemas, self.targets).persist()
             clock = self.clock()
-            for table, typed in C.typed_targets(routed):
+            for table, typed in C.typed_targets(routed, self.targets):
                 # Only tables this batch changes get a new version; readers take the latest one.
                 changed = not typed.filter(F.col("reason").isNull()).isEmpty()
                 current = self.table(table).read(spark, before=version)
                 out = C.apply_changes(typed, table, current, audit=(clock, self.user)) if changed else current
                 write_version(self.table(table), out, version, changed)
-            for table in (C.MARA, C.EKPO):
+            for table in (t for t in self.targets.values() if t.history):
                 write_batch(C.change_history(routed, table), f"{self.root}/history/{table.name}_h", version)
-            write_batch(C.change_rejects(parsed, routed), f"{self.root}/rejects", version)
+            write_batch(C.change_rejects(parsed, routed, self.targets), f"{self.root}/rejects", version)
             self.offsets().advance(batch, version)
             routed.unpersist()
         finally:

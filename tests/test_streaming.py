@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stocksense.__main__ import _args, run_stream
 from stocksense.operators import changes as C
 from stocksense.plans import changes as CQ
 from stocksense.plans import reservations as RQ
+from stocksense.sources.sinks import VersionedTable
 from stocksense.sources.streams import message_file_stream
 from stocksense.streaming.changes import ChangeStreamJob
-from stocksense.streaming.orders import LookupCache, OrderStreamJob, table_lookups
+from stocksense.streaming.orders import RESERVATION_SCHEMA, LookupCache, OrderStreamJob, table_lookups
 from tests.oracle import norm
 
 
@@ -67,6 +69,18 @@ def test_order_stream_equals_batch(spark, data_root, scratch):
     assert job.lookups.loads == 1
 
 
+def test_order_stream_from_the_command_line(spark, data_root, scratch):
+    data, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "out")
+    messages = os.path.join(scratch, "messages")
+    spark.read.parquet(os.path.join(data, "order_events.parquet")).write.parquet(messages)
+    run_stream(spark, _args(["order-stream", "--tables", data, "--messages", messages, "--out", out, "--once"]))
+    want = RQ.order_reservations(spark, data)
+    got = VersionedTable(f"{out}/reservations", RESERVATION_SCHEMA).read(spark)
+    assert rows(got, want.columns) == rows(want, want.columns)
+    with pytest.raises(SystemExit):
+        _args(["change-stream", "--out", out])
+
+
 def test_lookups_reload_when_old(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     now = [0.0]
