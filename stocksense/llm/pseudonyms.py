@@ -30,6 +30,11 @@ FORMS = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
 PATTERN = "|".join(FORMS.values())
+#: Numbers with a checksum: the longest that may start at each place where one can, and what such a start looks like.
+CHECKED = {
+    "account": (rf"(?=({FORMS['account']}))", r"\b(?=[A-Z]{2}[0-9]{2})", r"\b"),
+    "card": (rf"(?=({FORMS['card']}))", r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})", r"(?![0-9])"),
+}
 
 
 def _number(digest: Column, at: Column | int, width: int) -> Column:
@@ -110,6 +115,29 @@ def _account_rest(value: Column) -> Column:
     return F.aggregate(chars, F.lit(0), lambda r, c: (r * F.when(digit(c) > 9, 100).otherwise(10) + digit(c)) % 97)
 
 
+def _valid_numbers(text: Column, kind: str) -> Column:
+    """A pattern of the valid card or account numbers in ``text``; null if there are none.
+
+    Other numbers or words may follow a number and look like a part of it, so
+    all its beginnings that end at a gap are tried.  Numbers written without
+    gaps go first, then the longest.
+    """
+    longest, start, end = CHECKED[kind]
+
+    def valid(value: Column) -> Column:
+        right = _account_rest(value) == 1 if kind == "account" else _luhn(F.regexp_replace(value, "[^0-9]", "")) % 10 == 0
+        return F.when(value.rlike(f"^(?:{FORMS[kind]})$"), right).otherwise(False)
+
+    def beginnings(value: Column) -> Column:
+        groups = F.split(value, "(?=[ -])")
+        return F.filter(F.transform(F.sequence(F.lit(1), F.size(groups)), lambda n: F.array_join(F.slice(groups, 1, n), "")), valid)
+
+    found = F.array_distinct(F.flatten(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(longest), F.lit(1))), beginnings)))
+    ranked = F.array_sort(F.transform(found, lambda v: F.struct(v.rlike("[ -]").alias("gaps"), (-F.length(v)).alias("size"), v.alias("value"))))
+    any_of = F.nullif(F.array_join(F.transform(ranked, lambda r: r["value"]), "|"), F.lit(""))
+    return F.concat(F.lit(f"{start}(?:"), any_of, F.lit(f"){end}"))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of PATTERN, or the match itself if it is not valid for its kind."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -158,6 +186,12 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(found, value)
 
 
+def _replace(text: Column, pattern: Column, key: str) -> Column:
+    """``text`` with all matches of ``pattern`` replaced by their pseudonyms."""
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: pseudonym(m, key))
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), found, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; other columns, order of words and lengths stay.
 
@@ -166,6 +200,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     which must be kept secret.
     """
     text = F.col("text")
-    found = F.transform(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), lambda m: pseudonym(m, key))
-    parts = F.zip_with(F.split(text, PATTERN, -1), found, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    return docs.withColumn("text", F.when(text.rlike("[0-9@]|(?i:token|passw|secret|key)") & text.rlike(PATTERN), F.array_join(parts, "")).otherwise(text))
+    forms = list(FORMS)
+    fixed = lambda kinds: F.lit("|".join(FORMS[k] for k in kinds))
+
+    def replaced(line: Column) -> Column:
+        at = forms.index("account")
+        pattern = F.concat_ws("|", fixed(forms[:at]), _valid_numbers(line, "account"), fixed(forms[at + 1 : -1]), _valid_numbers(line, "card"))
+        # As an element of an array, the pattern is worked out once for both uses.
+        return F.transform(F.array(pattern), lambda p: _replace(line, p, key))[0]
+
+    # No form goes beyond a line, and a line's valid numbers are few.
+    lines = F.transform(F.split(text, "\n", -1), lambda line: F.when(line.rlike(PATTERN), replaced(line)).otherwise(line))
+    return docs.withColumn("text", F.when(text.rlike("[0-9@]|(?i:token|passw|secret|key)") & text.rlike(PATTERN), F.array_join(lines, "\n")).otherwise(text))

@@ -126,6 +126,19 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert days.where("id <> b").count() == 0
 
 
+def test_pseudonyms_of_numbers_with_neighbours(spark):
+    card, other, account = "4539578763621486", "378282246310005", "ES9121000418450200051332"  # made up for the test
+    spaced = "ES91 2100 0418 4502 0005 1332"
+    texts = [f"{card} 12/27", f"{card} 123", f"{account} EUR", f"{spaced} BIC", f"12 {card}", f"NR12 {card}", f"{other} 2024-05-01", f"a\n{card} 123 {card}\n", card, account]
+    found = [r.text for r in pseudonyms.pseudonymise(table(spark, [(k, t, None, None) for k, t in enumerate(texts)]), "k").orderBy("doc_id").collect()]
+    new_card, new_account = found[-2:]
+    assert new_card != card and new_account != account
+    assert found[:3] == [f"{new_card} 12/27", f"{new_card} 123", f"{new_account} EUR"]
+    assert found[3].replace(" ", "") == f"{new_account}BIC" and found[3].endswith(" BIC")
+    assert found[4:6] == [f"12 {new_card}", f"NR12 {new_card}"] and found[7] == f"a\n{new_card} 123 {new_card}\n"
+    assert other not in found[6] and "2024-05-01" not in found[6]
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(2)
     sources = {"a": 300, "b": 60, "c": 200, "d": 5, None: 80}
