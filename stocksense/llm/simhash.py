@@ -221,13 +221,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near copies, that of the lowest ``doc_id``.
 
-    Rows that share an id count as one document.
+    Each row counts by itself, also if its id is null or another row has it
+    too.  Rows without id are kept only where no other is alike.
     """
-    groups = near_duplicates(docs, shingle, radius)
-    others = groups.where("not doc_id <=> component_id").select(F.col("doc_id").alias("other")).distinct()
-    kept = docs.join(others, F.col("doc_id").eqNullSafe(F.col("other")), "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("other"))
-    if repeated.isEmpty():
-        return kept
-    again = F.col("doc_id").eqNullSafe(F.col("other"))
-    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
+    # Stored, so that each row keeps its number.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), F.col("row"))
+    groups = near_duplicates(rows.select(rank.alias("doc_id"), F.col("doc.text").alias("text")), shingle, radius)
+    others = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(others, "row", "left_anti").select("doc.*")

@@ -87,6 +87,14 @@ def test_near_duplicates_equal_a_full_comparison(spark):
     assert {r.doc_id: r.fingerprint for r in found} == {i: f"{p:016x}" for i, p in prints.items()}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    draw = random.Random(6)
+    a, b, c, d, e = (" ".join(draw.choices(WORDS, k=80)) for _ in range(5))
+    rows = [(2, a), (5, a), (5, b), (9, b), (None, c), (None, d), (None, d), (None, a), (7, e), (7, e)]
+    kept = simhash.drop_near_duplicates(table(spark, [(i, t, "en", "s") for i, t in rows])).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=repr) == sorted([(2, a), (5, b), (None, c), (None, d), (7, e)], key=repr)
+
+
 def test_components_of_long_chains(spark):
     chains = spark.range(600).where("id % 200 > 0").select((F.col("id") - 1).alias("a"), F.col("id").alias("b"))
     found = {r.node: r.root for r in simhash.components(chains).collect()}
