@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocksense.llm.words import ALPHANUMERIC, batches, hashed_tokens, mix, text_buffer
+from stocksense.llm.words import ALPHANUMERIC, batches, hashed_tokens, mix, spaced_words, text_buffer
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: Bits by which fingerprints may differ: at this similarity about 10 do, more than 24 in a millionth of cases.
@@ -27,7 +27,7 @@ ITEMS = 50_000
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return hashed_tokens(*text_buffer(pc.utf8_lower(column.cast(pa.large_string()))), ALPHANUMERIC)
+    return hashed_tokens(*text_buffer(pc.utf8_lower(spaced_words(column))), ALPHANUMERIC)
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -137,7 +137,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item: ``doc_id``, ``item_id``, ``similarity`` and
     the best window's ``start`` and ``words``.  Case and punctuation don't
-    count.  Items of fewer than five words must occur whole.  Null and empty
+    count, and in scripts without spaces each character is a word.  Items of fewer than five words must occur whole.  Null and empty
     texts hold nothing, and an empty benchmark finds nothing.
     """
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()

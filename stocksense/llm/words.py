@@ -7,10 +7,12 @@ from 128 up belong to letters beyond ASCII and must share one class.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes handled at a time; working arrays take a small multiple of it, whatever a text's length.
 PIECE = 1 << 20
@@ -39,6 +41,24 @@ ALPHANUMERIC = byte_classes(bytes(range(33)) + PUNCTUATION + b"\x7f")
 #: Runs of letters and digits, and runs of punctuation.
 SPLIT = byte_classes(bytes(range(33)) + b"\x7f", PUNCTUATION)
 
+#: Punctuation, symbols, spaces and controls beyond ASCII, and the zero-width space; there are none in higher planes.
+_GAPS = "".join(c for c in map(chr, range(128, 0x20000)) if unicodedata.category(c)[0] in "PSZ" or unicodedata.category(c) == "Cc") + "\u200b"
+#: Marks without width that may stand within a word: soft hyphen, joiners and byte order mark.
+_UNSEEN = "\u00ad\u200c\u200d\u2060\ufeff"
+#: Scripts that put no spaces between words.
+_UNSPACED = "Han Hiragana Katakana Bopomofo Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese".split()
+_ALONE = "".join(rf"\p{{{script}}}" for script in _UNSPACED) + "\u30fc"
+
+
+def spaced_words(column: pa.Array) -> pa.Array:
+    """Texts whose words ASCII separators part: other punctuation becomes spaces, and characters of scripts without spaces stand alone."""
+    column = column.cast(pa.large_string())
+    if pc.all(pc.string_is_ascii(column)).as_py() is not False:
+        return column
+    column = pc.replace_substring_regex(column, f"[{_UNSEEN}]+", "")
+    column = pc.replace_substring_regex(column, f"[{_GAPS}]+", " ")
+    return pc.replace_substring_regex(column, f"([{_ALONE}])", r" \1 ")
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the 64 output bits (a one-to-one map)."""

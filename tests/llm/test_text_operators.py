@@ -102,6 +102,17 @@ def test_components_of_long_chains(spark):
     assert all(found[k] == found[k // 200 * 200] for k in found)
 
 
+def test_passages_beyond_ascii(spark):
+    item = "the old house - by the river - isn't far from the stone road and its garden... in winter light it shines"
+    changed = item.replace(" - ", "\u2014").replace("'", "\u2019").replace("...", "\u2026").replace("in winter", "in\u00a0win\u00adter")
+    chinese = "\u6cb3\u8fb9\u7684\u8001\u623f\u5b50\u79bb\u77f3\u8def\u4e0d\u8fdc\u51ac\u5929\u7684\u9633\u5149\u7167\u5728\u82b1\u56ed\u91cc"
+    benchmark = spark.createDataFrame([(1, item), (2, chinese)], "item_id long, text string")
+    texts = [f"before it \u201c{changed}\u201d and after", f"\u4eca\u5929\u6211\u4eec\u8bf4{chinese}\u3002\u660e\u5929\u89c1", "\u4eca\u5929\u6211\u4eec\u8bf4\u660e\u5929\u89c1", "na\u00efve caf\u00e9"]
+    docs = table(spark, [(k, t, None, None) for k, t in enumerate(texts)])
+    assert {(r.doc_id, r.item_id, r.similarity) for r in contamination.find_passages(docs, benchmark).collect()} == {(0, 1, 1.0), (1, 2, 1.0)}
+    assert [r.doc_id for r in contamination.remove_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [2, 3]
+
+
 def test_quality_and_language_hold_out(spark):
     draw = random.Random(9)
     good = lambda: " ".join(draw.choices(WORDS, k=50))
