@@ -3,9 +3,11 @@
 Per micro-batch: parse, route and strictly type the messages, apply the
 valid ones per target in offset order onto the stored version of each
 table (stamping audit columns), append history rows for the tables that
-keep one, write the rejects with their first reason, and last record the next
-offset of every topic partition (see ``progress``).  Messages that are below
-it are left out, so retries, restarts and replays change nothing.
+keep one, write the rejects with their first reason, and last record the
+offsets applied (see ``progress``).  Messages applied before are left out, so
+retries, restarts and replays change nothing.  All messages are kept: if some
+arrive after later ones of their partition, the keys in that batch are worked
+out anew from all their messages.
 """
 
 from __future__ import annotations
@@ -56,6 +58,21 @@ class ChangeStreamJob:
     def offsets(self) -> Progress:
         return Progress(f"{self.root}/offsets")
 
+    @property
+    def messages_path(self) -> str:
+        """Where all applied messages are kept, with the time of their batch."""
+        return f"{self.root}/messages"
+
+    def _rebuilt(self, typed: DataFrame, everything: DataFrame, log: DataFrame, table: C.TargetTable, current: DataFrame) -> DataFrame:
+        """``current`` with the keys of ``typed`` worked out from all their changes in ``everything``."""
+        keys = list(C.applied_form(table).keys)
+        touched = typed.filter(F.col("reason").isNull()).select(*keys).distinct()
+        times = log.groupBy(*C.MESSAGE_ID).agg(F.min("applied_at").alias("applied_at"))
+        events = everything.join(touched, keys, "left_semi").join(times, C.MESSAGE_ID)
+        start = self.table(table).read(typed.sparkSession, before=1).join(touched, keys, "left_semi")
+        anew = C.apply_changes(events, table, start, audit=(F.col("applied_at"), self.user))
+        return current.join(touched, keys, "left_anti").unionByName(anew.select(*current.columns))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = self.offsets().next_version(spark)
@@ -66,11 +83,20 @@ class ChangeStreamJob:
             parsed = C.parse(batch)
             routed = C.route(parsed, self.schemas, self.targets).persist()
             clock = self.clock()
+            write_batch(batch.withColumn("applied_at", F.lit(clock).cast("timestamp")), self.messages_path, version)
+            everything = {}
+            if not self.offsets().late(batch).isEmpty():
+                log = spark.read.parquet(self.messages_path).filter(F.col("batch") <= version)
+                again = C.route(C.parse(log.select(*batch.columns)), self.schemas, self.targets)
+                everything = {table.name: typed for table, typed in C.typed_targets(again, self.targets)}
             for table, typed in C.typed_targets(routed, self.targets):
                 # Only tables this batch changes get a new version; readers take the latest one.
                 changed = not typed.filter(F.col("reason").isNull()).isEmpty()
                 current = self.table(table).read(spark, before=version)
-                out = C.apply_changes(typed, table, current, audit=(clock, self.user)) if changed else current
+                if changed and everything:
+                    out = self._rebuilt(typed, everything[table.name], log, table, current)
+                else:
+                    out = C.apply_changes(typed, table, current, audit=(clock, self.user)) if changed else current
                 write_version(self.table(table), out, version, changed)
             for table in (t for t in self.targets.values() if t.history):
                 write_batch(C.change_history(routed, table), f"{self.root}/history/{table.name}_h", version)

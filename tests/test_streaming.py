@@ -69,6 +69,37 @@ def test_order_stream_equals_batch(spark, data_root, scratch):
     assert job.lookups.loads == 1
 
 
+def reversed_batches(spark, path, parts=3):
+    """Message batches of which each has lower offsets than the one before."""
+    messages = spark.read.parquet(path)
+    cuts = messages.approxQuantile("offset", [k / parts for k in range(1, parts)], 0.0)
+    for low, high in reversed(list(zip([-1, *cuts], [*cuts, float("inf")]))):
+        yield messages.filter((F.col("offset") > low) & (F.col("offset") <= high))
+
+
+def test_order_batches_in_reverse_lose_nothing(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    lookups = LookupCache(table_lookups(os.path.join(data, "article_master.parquet"), os.path.join(data, "stores.parquet")))
+    job = OrderStreamJob(os.path.join(scratch, "reservations"), os.path.join(scratch, "positions"), os.path.join(scratch, "rejects"), lookups)
+    job.initialise(spark, spark.read.parquet(os.path.join(data, "customer_reservations.parquet")))
+    for k, batch in enumerate(reversed_batches(spark, os.path.join(data, "order_events.parquet"))):
+        job.process_batch(batch, k)
+    want = RQ.order_reservations(spark, data)
+    assert rows(job.table().read(spark), want.columns) == rows(want, want.columns)
+    rejects = spark.read.parquet(job.rejects_path)
+    assert rejects.count() == RQ.order_line_checks(spark, data).filter(F.col("reason").isNotNull()).count()
+
+
+def test_change_batches_in_reverse_lose_nothing(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    job = ChangeStreamJob(os.path.join(scratch, "cdc"), targets={t.name: t for t in (C.MARA, C.MARC)})
+    for k, batch in enumerate(reversed_batches(spark, os.path.join(data, "change_messages.parquet"))):
+        job.process_batch(batch, k)
+    for table, query in ((C.MARA, CQ.apply_changes_mara), (C.MARC, CQ.apply_changes_marc)):
+        want = query(spark, data)
+        assert rows(job.table(table).read(spark), want.columns) == rows(want, want.columns), table.name
+
+
 def test_order_stream_from_the_command_line(spark, data_root, scratch):
     data, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "out")
     messages = os.path.join(scratch, "messages")
