@@ -7,8 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksense.llm import contamination, hidden_markov, language, mixing, pseudonyms, quality, simhash, token_counts
-from stocksense.llm.common import crc_remainder, documents
+from stocksense.llm import (
+    contamination,
+    hidden_markov,
+    language,
+    lexical_search,
+    mixing,
+    pseudonyms,
+    quality,
+    simhash,
+    token_counts,
+    token_files,
+)
+from stocksense.llm.common import crc_remainder, documents, new_folder
 from stocksense.sources.tables import read_table
 
 
@@ -61,3 +72,17 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = crc_remainder(F.col("doc_id"), 5) == 1
     docs = documents(spark, data_dir, "doc_id", "text").withColumn("held_out", held_out)
     return hidden_markov.score_documents(docs)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item in its words, to see what a model may have learnt from."""
+    return lexical_search.search(documents(spark, data_dir, "doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids for training, read them back, and give each one's place, size and checksum."""
+    folder = new_folder(spark, "tokens")
+    definition = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(documents(spark, data_dir, "doc_id", "text"), definition, folder)
+    found = token_files.read_tokens(spark, folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
