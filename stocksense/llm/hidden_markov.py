@@ -1,10 +1,10 @@
 """A hidden Markov language model of words.
 
-Each latent state has its own word probabilities.  Words that make up at least
-one in 20,000 training tokens are symbols of their own; rarer ones are grouped
-by how common they are and share their group's probability in proportion to
-their counts.  The symbols are therefore bounded, while the counts cover the
-whole vocabulary.
+Each latent state has its own word probabilities.  Common words are symbols of
+their own, at most twice as many as the square root of the training tokens, so
+larger inputs teach more words.  Rarer ones are grouped by how common they are
+and share their group's probability in proportion to their counts.  The counts
+cover the whole vocabulary.
 
 Texts are kept as blocks of word numbers.  Each block sends its different words
 to the shuffle partition that counts them and gets their counts back, so no
@@ -27,8 +27,10 @@ from stocksense.llm.common import stored
 from stocksense.llm.words import SPACED, batches, hashed_tokens, text_buffer
 
 STATES, PASSES, FIRST_PASSES = 6, 2, 15
-#: Share of the training tokens from which on a word is a symbol; there are at most as many as its inverse.
+#: Share of the training tokens from which on a word is a symbol; in large inputs, half the square root of the tokens is enough.
 FREQUENT = 1 / 20_000
+#: Tokens that each group of words counts as having at least, so that nothing is impossible.
+FLOOR = 0.01
 #: Tokens of a training sequence; every sequence of every training text is used.
 SEQUENCE = 512
 #: Stands for the end of a text.
@@ -101,7 +103,7 @@ def refit(counts: Model, share: np.ndarray) -> Model:
     seen once less: words seen once tell how often unknown ones come up.
     """
     rows = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
-    emit = counts.emit + 10 * share[:, None]
+    emit = np.maximum(counts.emit + 10 * share[:, None], FLOOR)
     emit[:3] = emit[1:4]
     return Model(rows(counts.start + 0.1, 0), rows(counts.move + 0.1, 1), rows(emit, 0))
 
@@ -199,7 +201,7 @@ def score_documents(docs: DataFrame, states: int = STATES, passes: int = PASSES)
     blocks = stored(_blocks(docs))
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = stored(_counts(blocks, max(1.0, tokens * FREQUENT), parts))
+    counts = stored(_counts(blocks, max(1.0, min(tokens * FREQUENT, tokens**0.5 / 2)), parts))
     own = counts.where("block is null").select("words", "totals", "known", "sums").collect()  # bounded: frequent words and group sums
     frequent = np.concatenate([np.frombuffer(r.words, np.uint64) for r in own] or [np.zeros(0, np.uint64)])
     totals = np.concatenate([np.frombuffer(r.totals, np.int64) for r in own] or [np.zeros(0, np.int64)])
@@ -223,7 +225,7 @@ def score_documents(docs: DataFrame, states: int = STATES, passes: int = PASSES)
                 at = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
                 common = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
                 rare = group(total)
-                symbol = np.where(common, GROUPS + at, rare).astype(np.uint16)
+                symbol = np.where(common, GROUPS + at, rare).astype(np.uint32)
                 within = np.where(common, 0.0, np.log10((total + 0.5) / np.maximum(mass[rare], 0.5)))
                 codes, offsets = np.frombuffer(row["codes"], np.int32), np.append(0, np.cumsum(row["lengths"]))
                 sums = lambda values: np.diff(np.append(0.0, np.cumsum(values[codes]))[offsets])
@@ -243,7 +245,7 @@ def score_documents(docs: DataFrame, states: int = STATES, passes: int = PASSES)
         for batch in stream:
             for row in batch.to_pylist():
                 lengths = np.array(row["lengths"])
-                logs, _ = forward(np.frombuffer(row["symbols"], np.uint16), np.append(0, np.cumsum(lengths)), shared.value)
+                logs, _ = forward(np.frombuffer(row["symbols"], np.uint32), np.append(0, np.cumsum(lengths)), shared.value)
                 values = [row["ids"], [not t for t in row["train"]], lengths, row["known"], np.full(len(lengths), tokens), row["base"], logs / np.log(10) + row["within"]]
                 kinds = [batch.schema.field("ids").type.value_type, pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
                 yield pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
@@ -260,7 +262,7 @@ def _train(coded: DataFrame, share: np.ndarray, states: int, passes: int) -> Mod
     if least is None:
         return model
     first = coded.where(F.col("block") == least).select("train", "lengths", "symbols").first()
-    block = np.frombuffer(first.symbols, np.uint16), np.append(0, np.cumsum(first.lengths)), np.array(first.train)
+    block = np.frombuffer(first.symbols, np.uint32), np.append(0, np.cumsum(first.lengths)), np.array(first.train)
     for _ in range(FIRST_PASSES):
         model = refit(_count_block(*block, model), share)
     for _ in range(passes):
@@ -271,7 +273,7 @@ def _train(coded: DataFrame, share: np.ndarray, states: int, passes: int) -> Mod
             total = np.zeros((1 + states + len(model.emit), states))
             for batch in stream:
                 for row in batch.to_pylist():
-                    got = _count_block(np.frombuffer(row["symbols"], np.uint16), np.append(0, np.cumsum(row["lengths"])), np.array(row["train"]), model)
+                    got = _count_block(np.frombuffer(row["symbols"], np.uint32), np.append(0, np.cumsum(row["lengths"])), np.array(row["train"]), model)
                     total += np.vstack([got.start, got.move, got.emit])
             at = np.flatnonzero(total.any(axis=1))
             yield pa.record_batch([pa.array(at), *[pa.array(total[at, k]) for k in range(states)]], ["at", *columns])

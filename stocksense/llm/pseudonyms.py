@@ -18,9 +18,9 @@ HEX, DIGITS, LOWER, UPPER = "0123456789abcdef", "0123456789", "abcdefghijklmnopq
 YEARS, DAYS = 200, 365
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-#: What may be personal data, in the order in which it is tried.
+#: What may be personal data, in the order in which it is tried.  Only what has a bounded length is repeated as a group.
 FORMS = {
-    "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "secret": r"(?i:\b(?:token|password|passwd|secret|api[_-]?key)\b[ ]?[=:][ ]?\"?)[A-Za-z0-9]{8,}+|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "account": r"\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9/-])",
@@ -30,6 +30,8 @@ FORMS = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
 PATTERN = "|".join(FORMS.values())
+#: Column that holds the key meanwhile.
+SECRET = "key of the pseudonyms"
 #: Numbers with a checksum: the longest that may start at each place where one can, and what such a start looks like.
 CHECKED = {
     "account": (rf"(?=({FORMS['account']}))", r"\b(?=[A-Z]{2}[0-9]{2})", r"\b"),
@@ -42,9 +44,9 @@ def _number(digest: Column, at: Column | int, width: int) -> Column:
     return F.conv(F.substring(digest, at, width) if isinstance(at, int) else digest.substr(at, F.lit(width)), 16, 10).cast("long")
 
 
-def _shift(half: Column, other: Column, turn: Column, key: str, sign: int, alphabets: tuple[str, ...]) -> Column:
+def _shift(half: Column, other: Column, turn: Column, key: Column, sign: int, alphabets: tuple[str, ...]) -> Column:
     """Move each character of ``half`` within its alphabet by amounts drawn from ``other``."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), F.length(half).cast("string"), other), 512)
+    digest = F.sha2(F.concat_ws("|", key, turn.cast("string"), F.length(half).cast("string"), other), 512)
 
     def moved(char: Column, i: Column) -> Column:
         by = _number(digest, i % 32 * 4 + 1, 4)
@@ -58,7 +60,7 @@ def _shift(half: Column, other: Column, turn: Column, key: str, sign: int, alpha
     return F.array_join(F.transform(F.split(half, ""), moved), "")
 
 
-def permute(value: Column, key: str, alphabets: tuple[str, ...] = (DIGITS, LOWER, UPPER), back: bool = False) -> Column:
+def permute(value: Column, key: Column, alphabets: tuple[str, ...] = (DIGITS, LOWER, UPPER), back: bool = False) -> Column:
     """A keyed permutation of the strings that have this length and these kinds of character at these places.
 
     ``back`` undoes it.  Characters outside the alphabets stay.
@@ -77,11 +79,11 @@ def permute(value: Column, key: str, alphabets: tuple[str, ...] = (DIGITS, LOWER
     return F.aggregate(F.array(start), F.lit(""), lambda _, s: F.aggregate(turns, s, turn, lambda h: F.concat(h["a"], h["b"])))
 
 
-def permute_day(day: Column, key: str, back: bool = False) -> Column:
+def permute_day(day: Column, key: Column, back: bool = False) -> Column:
     """A keyed permutation of the day numbers below YEARS * DAYS."""
     start = F.struct(F.floor(day / DAYS).cast("long").alias("a"), (day % DAYS).cast("long").alias("b"))
     sign, turns = (-1, F.sequence(F.lit(ROUNDS), F.lit(1), F.lit(-1))) if back else (1, F.sequence(F.lit(1), F.lit(ROUNDS)))
-    drawn = lambda other, r: _number(F.sha2(F.concat_ws("|", F.lit(key), r.cast("string"), other.cast("string")), 256), 1, 12)
+    drawn = lambda other, r: _number(F.sha2(F.concat_ws("|", key, r.cast("string"), other.cast("string")), 256), 1, 12)
 
     def turn(halves: Column, r: Column) -> Column:
         a, b = halves["a"], halves["b"]
@@ -138,19 +140,19 @@ def _valid_numbers(text: Column, kind: str) -> Column:
     return F.concat(F.lit(f"{start}(?:"), any_of, F.lit(f"){end}"))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one match of PATTERN, or the match itself if it is not valid for its kind."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     whole = lambda kind: value.rlike(f"^(?:{FORMS[kind]})$")
     # Mail: the name changes, the domain stays.
     name = F.substring_index(value, "@", 1)
-    mail = F.concat(permute(name, key + "mail"), value.substr(F.length(name) + 1, F.length(value)))
+    mail = F.concat(permute(name, F.concat(key, F.lit("mail"))), value.substr(F.length(name) + 1, F.length(value)))
     # Keys: what follows the label.
     label = F.regexp_extract(value, r"^(?:AKIA|ASIA|.*[=:][ ]?\"?)", 0)
     rest = value.substr(F.length(label) + 1, F.length(value))
-    secret = F.concat(label, F.when(rest.rlike("^[0-9a-f]+$"), permute(rest, key + "secret", (HEX,))).otherwise(permute(rest, key + "secret")))
+    secret = F.concat(label, F.when(rest.rlike("^[0-9a-f]+$"), permute(rest, F.concat(key, F.lit("secret")), (HEX,))).otherwise(permute(rest, F.concat(key, F.lit("secret")))))
     # Bank accounts: the country stays and the two check digits are worked out anew.
-    inner = permute(F.regexp_replace(value.substr(F.lit(5), F.length(value)), " ", ""), key + "account")
+    inner = permute(F.regexp_replace(value.substr(F.lit(5), F.length(value)), " ", ""), F.concat(key, F.lit("account")))
     check = F.lpad((98 - _account_rest(F.concat(value.substr(1, 2), F.lit("00"), inner))).cast("string"), 2, "0")
     account_chars = F.concat(value.substr(1, 2), check, inner)
     gaps = F.split(value, "[0-9A-Z]", -1)
@@ -159,19 +161,19 @@ def pseudonym(value: Column, key: str) -> Column:
     date = F.lit(None).cast("string")
     for separator, form in (("-", "yyyy-MM-dd"), ("/", "dd/MM/yyyy"), (".", "dd.MM.yyyy")):
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit("1900-01-01").cast("date"))
-        moved = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), permute_day(day, key + "date").cast("int")), form)
+        moved = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), permute_day(day, F.concat(key, F.lit("date"))).cast("int")), form)
         date = F.when(value.contains(separator) & (day >= 0) & (day < YEARS * DAYS), moved).otherwise(date)
     # Network addresses: as eight hexadecimal digits.
     octets = F.transform(F.split(value, r"\."), lambda o: F.lpad(F.lower(F.hex(o.cast("long"))), 2, "0"))
-    moved = permute(F.array_join(octets, ""), key + "address", (HEX,))
+    moved = permute(F.array_join(octets, ""), F.concat(key, F.lit("address")), (HEX,))
     address = F.concat_ws(".", *[F.conv(moved.substr(2 * i + 1, 2), 16, 10) for i in range(4)])
     # Telephone numbers: the country's prefix stays.
     prefix = F.regexp_extract(value, r"^(?:\+[0-9]{1,3}(?=[ .(-])|\+[0-9])?", 0)
     local = value.substr(F.length(prefix) + 1, F.length(value))
-    phone = F.concat(prefix, _refill(local, permute(F.regexp_replace(local, "[^0-9]", ""), key + "phone")))
-    person = _refill(value, permute(digits, key + "person"))
+    phone = F.concat(prefix, _refill(local, permute(F.regexp_replace(local, "[^0-9]", ""), F.concat(key, F.lit("phone")))))
+    person = _refill(value, permute(digits, F.concat(key, F.lit("person"))))
     # Cards: the first digit stays and the last is worked out anew.
-    body = F.concat(digits.substr(1, 1), permute(digits.substr(F.lit(2), F.length(digits) - 2), key + "card"))
+    body = F.concat(digits.substr(1, 1), permute(digits.substr(F.lit(2), F.length(digits) - 2), F.concat(key, F.lit("card"))))
     card = _refill(value, F.concat(body, F.pmod(-_luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")))
     found = (
         F.when(whole("mail"), mail)
@@ -186,7 +188,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(found, value)
 
 
-def _replace(text: Column, pattern: Column, key: str) -> Column:
+def _replace(text: Column, pattern: Column, key: Column) -> Column:
     """``text`` with all matches of ``pattern`` replaced by their pseudonyms."""
     found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: pseudonym(m, key))
     return F.array_join(F.zip_with(F.split(text, pattern, -1), found, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
@@ -197,9 +199,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     Null and empty texts stay as they are, and so do numbers that are not
     valid for their kind.  Equal values give equal pseudonyms under one ``key``,
-    which must be kept secret.
+    which must be kept secret.  Plans and event logs don't show it.
     """
     text = F.col("text")
+    secret = F.col(SECRET)
+    keyed = docs.withColumn(SECRET, docs.sparkSession.createDataFrame([(key,)], "key string").scalar())
     forms = list(FORMS)
     fixed = lambda kinds: F.lit("|".join(FORMS[k] for k in kinds))
 
@@ -207,8 +211,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         at = forms.index("account")
         pattern = F.concat_ws("|", fixed(forms[:at]), _valid_numbers(line, "account"), fixed(forms[at + 1 : -1]), _valid_numbers(line, "card"))
         # As an element of an array, the pattern is worked out once for both uses.
-        return F.transform(F.array(pattern), lambda p: _replace(line, p, key))[0]
+        return F.transform(F.array(pattern), lambda p: _replace(line, p, secret))[0]
 
     # No form goes beyond a line, and a line's valid numbers are few.
     lines = F.transform(F.split(text, "\n", -1), lambda line: F.when(line.rlike(PATTERN), replaced(line)).otherwise(line))
-    return docs.withColumn("text", F.when(text.rlike("[0-9@]|(?i:token|passw|secret|key)") & text.rlike(PATTERN), F.array_join(lines, "\n")).otherwise(text))
+    return keyed.withColumn("text", F.when(text.rlike("[0-9@]|(?i:token|passw|secret|key)") & text.rlike(PATTERN), F.array_join(lines, "\n")).otherwise(text)).drop(SECRET)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms; the key comes from PSEUDONYM_KEY if set."""
+    """Every document with its personal data replaced by pseudonyms; the key comes from PSEUDONYM_KEY, or is a new one for each run."""
     docs = documents(spark, data_dir, "doc_id", "text")
-    return pseudonyms.pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "change this key"))
+    return pseudonyms.pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ columns are unsigned 32-bit integers with the lowest byte first.
 
 from __future__ import annotations
 
+import re
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,15 +25,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocksense.llm.common import word_lists
+from stocksense.llm.token_counts import byte_alphabet
 
 #: Ids after which a shard ends with the next document.
 SHARD = 1 << 20
 #: A pair is replaced if it occurs this often.
 FREQUENT = 8
 #: Words whose ids are remembered.
-WORDS = 1 << 19
+WORDS = 1 << 20
 
 NUMBER = np.dtype("<u4")
+#: Words of common letters.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: What may follow them without changing their ids; an apostrophe may.
+AFTER = string.punctuation.replace("'", "")
+#: How byte-level vocabularies write each byte.
+BYTES = {byte: char for char, byte in byte_alphabet().items()}
 
 
 class WordIds(dict):
@@ -43,19 +52,23 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = t = Tokenizer.from_str(definition)
-        # Whether "Word," has the ids of "word" and ",", and the model takes "word" as it is.
+        # Whether "Épée," has the ids of "épée" and ",", and the model takes "épée" as it is but for the form of its bytes.
         ids = lambda text: t.encode(text, add_special_tokens=False).ids
-        added = any(token.content.isalpha() for token in t.get_added_tokens_decoder().values())
-        self.simple = not added and ids("Word,") == [*(token.id for token in t.model.tokenize("word")), *ids(",")]
+        added = any(LETTERS.fullmatch(token.content) for token in t.get_added_tokens_decoder().values())
+        self.simple = not added and ids("Épée,") == [*self._model("épée"), *ids(",")]
+
+    def _model(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTES))]
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,;:!?")
-        if not (self.simple and stem.isalpha()):
-            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        elif stem != word or not word.islower():
-            return self._keep(word, self[stem.lower()] + (self[word[len(stem) :]] if stem != word else b""))
+        text = word.decode()
+        stem = text.rstrip(AFTER)
+        if not (self.simple and LETTERS.fullmatch(stem)):
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif stem != text or not text.islower():
+            return self._keep(word, self[stem.lower().encode()] + (self[text[len(stem) :].encode()] if stem != text else b""))
         else:
-            found = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            found = self._model(text)
         return self._keep(word, array("I", found).tobytes())
 
     def _keep(self, word: bytes, ids: bytes) -> bytes:
@@ -69,6 +82,10 @@ class WordIds(dict):
         return b"".join(b"".join(map(self.__getitem__, words)) for words in word_lists(text.encode()))
 
 
+#: Encoders by their definition, so that the tasks of a worker share the words that they know.
+_encoders: dict[str, WordIds] = {}
+
+
 @dataclass
 class Grammar:
     """Ids from 0 to ``base`` and rules: symbol ``base + k`` stands for the pair ``left[k], right[k]`` and for ``lengths[k]`` ids."""
@@ -113,8 +130,8 @@ class Grammar:
 def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Grammar:
     """A grammar of ``ids``, in which no pair of symbols is left that occurs ``frequent`` times.
 
-    Each turn replaces all pairs that occur ``least`` times, which halves from
-    turn to turn.  Of pairs that overlap, every other one is replaced, so with
+    Each turn replaces all pairs that occur ``least`` times, which falls to a
+    quarter from turn to turn.  Of pairs that overlap, every other one is replaced, so with
     ``frequent`` from 4 up some pair is replaced twice or more each turn.
     """
     if frequent < 4:
@@ -124,11 +141,11 @@ def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Grammar:
     while True:
         pairs = symbols[:-1] << 32 | symbols[1:]
         # Hashes are counted first: a pair is no more frequent than its hash, and few hashes are frequent.
-        hashes = (pairs * 0x9E3779B97F4A7C1 >> 40) & 0xFFFFF
+        hashes = (pairs * 0x9E3779B97F4A7C1 >> 40) & 0x3FFFF
         counts = np.bincount(hashes, minlength=1)
         if counts.max() < frequent:
             break
-        least = max(frequent, min(least, int(counts.max())) // 2)
+        least = max(frequent, min(least, int(counts.max())) // 4)
         places = np.flatnonzero((counts >= least)[hashes])
         chosen, rule, counts = np.unique(pairs[places], return_inverse=True, return_counts=True)
         often = counts >= least
@@ -174,7 +191,9 @@ def write_tokens(docs: DataFrame, definition_path: str, path: str, end_id: int =
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, before = WordIds(definition.value), TaskContext.get().partitionId(), 0
+        if definition.value not in _encoders:
+            _encoders[definition.value] = WordIds(definition.value)
+        words, part, before = _encoders[definition.value], TaskContext.get().partitionId(), 0
         names, texts, total = [], [], 0
 
         def row() -> pa.RecordBatch:

@@ -39,21 +39,24 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the
     lowest id is a response and the others are revisits that refer to it.  A
-    null payload is empty.
+    null payload is empty.  Each row has a record of its own, named after its
+    id and its place in the table, also where ids repeat or are null.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"), body.alias("body"))
+    page = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", F.monotonically_increasing_id().alias("row"))
+    rows = pages.select(page.alias("page"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"), body.alias("body"))
     rows = rows.withColumn("digest", payload_digest(F.col("body")))
-    firsts = rows.where(F.octet_length("body") >= least).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    firsts = rows.where(F.octet_length("body") >= least).groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n"))
     rows = rows.join(firsts.where("n > 1").drop("n"), "digest", "left")
-    revisit = (F.octet_length("body") >= least) & (F.col("page_id") > F.col("first"))
+    revisit = (F.octet_length("body") >= least) & (F.col("page") > F.col("first"))
     framed = F.array_join(F.transform(_cut(F.col("body"), chunk), lambda c: F.concat(F.lower(F.hex(F.octet_length(c))), F.lit(END), c.cast("string"), F.lit(END))), "")
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n"
     block = F.when(revisit, F.concat(F.lit(head + "Content-Length: "), F.octet_length("body").cast("string"), F.lit(END + END))).otherwise(
         F.concat(F.lit(head + "Transfer-Encoding: chunked\r\n\r\n"), framed, F.lit("0\r\n\r\n"))
     )
-    name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
-    records = rows.select("page_id", "url", "digest", "first", F.coalesce(revisit, F.lit(False)).alias("revisit"), block.cast("binary").alias("block"))
+    own = lambda page: F.concat(page["row"].cast("string"), F.lit(":"), F.coalesce(page["page_id"].cast("string"), F.lit("")), F.lit(">"))
+    name = lambda page: F.concat(F.lit("<urn:page:"), own(page))
+    records = rows.select("page", "url", "digest", "first", F.coalesce(revisit, F.lit(False)).alias("revisit"), block.cast("binary").alias("block"))
     parts = records.select("*", F.octet_length("block").alias("total"), F.posexplode(_cut(F.col("block"), segment)).alias("k", "part")).drop("block")
     later, several, last = F.col("k") > 0, F.col("total") > segment, (F.col("k") + 1) * segment >= F.col("total")
     line = lambda key, value, when=F.lit(True): F.when(when, F.concat(F.lit(key + ": "), value, F.lit(END))).otherwise("")
@@ -62,14 +65,14 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", kind),
-        line("WARC-Record-ID", F.when(later, F.concat(F.lit("<urn:segment:"), number, F.lit(":"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))).otherwise(name(F.col("page_id")))),
+        line("WARC-Record-ID", F.when(later, F.concat(F.lit("<urn:segment:"), number, F.lit(":"), own(F.col("page")))).otherwise(name(F.col("page")))),
         line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), ~later),
         line("WARC-Refers-To", name(F.col("first")), ~later & F.col("revisit")),
         line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), ~later & F.col("revisit")),
         line("WARC-Segment-Number", number, several),
-        line("WARC-Segment-Origin-ID", name(F.col("page_id")), later),
+        line("WARC-Segment-Origin-ID", name(F.col("page")), later),
         line("WARC-Segment-Total-Length", F.col("total").cast("string"), later & last),
         line("Content-Type", F.lit("application/http; msgtype=response"), ~later),
         line("Content-Length", F.octet_length("part").cast("string")),
@@ -80,6 +83,11 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
     written.option("maxRecordsPerFile", per_file).text(path)
 
 
+def page_id(record_id: Column) -> Column:
+    """The text of the page id in a record id of ``write_archives``, empty if it was null."""
+    return F.regexp_extract(record_id, "(?s)^<urn:page:[0-9]+:(.*)>$", 1)
+
+
 def _headers(data: bytes) -> tuple[dict[str, str], int]:
     """The named fields at the start of ``data``, after its first line, and where the rest begins."""
     end = data.find(b"\r\n\r\n")

@@ -138,10 +138,11 @@ def test_pseudonyms_keep_form_and_links(spark):
     card = re.search(r"or (\d{16}),", one)[1]
     digits = [int(d) * (1 + k % 2) for k, d in enumerate(card[::-1])]
     assert sum(d - 9 * (d > 9) for d in digits) % 10 == 0 and two == f"again {card}"
+    key = F.lit("k")
     values = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"))
-    both = values.select("v", pseudonyms.permute(F.col("v"), "k").alias("p"), pseudonyms.permute(pseudonyms.permute(F.col("v"), "k"), "k", back=True).alias("b")).collect()
+    both = values.select("v", pseudonyms.permute(F.col("v"), key).alias("p"), pseudonyms.permute(pseudonyms.permute(F.col("v"), key), key, back=True).alias("b")).collect()
     assert len({r.p for r in both}) == 1000 and all(r.b == r.v for r in both)
-    days = spark.range(0, 73000, 73).select("id", pseudonyms.permute_day(pseudonyms.permute_day(F.col("id"), "k"), "k", back=True).alias("b"))
+    days = spark.range(0, 73000, 73).select("id", pseudonyms.permute_day(pseudonyms.permute_day(F.col("id"), key), key, back=True).alias("b"))
     assert days.where("id <> b").count() == 0
 
 
@@ -183,12 +184,43 @@ def test_archives_round_trip(spark, scratch, segment):
     texts = ["", None, "<p>é</p>" * 50, "x\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 3, "same", "same", "\r\n\r\n0\r\n\r\n", "ü" * 3000]
     pages = spark.createDataFrame([(k, f"http://example.com/{k}", t) for k, t in enumerate(texts)], "page_id long, url string, html string")
     warc.write_archives(pages.repartition(2), f"{scratch}/archive", chunk=37, segment=segment)
-    found = {r.record_id: r for r in warc.read_archives(spark, f"{scratch}/archive").withColumn("found", warc.payload_digest(F.col("payload"))).collect()}
+    found = {r.record_id.split(":")[-1][:-1]: r for r in warc.read_archives(spark, f"{scratch}/archive").withColumn("found", warc.payload_digest(F.col("payload"))).collect()}
     assert len(found) == len(texts) and all(r.complete for r in found.values())
     for k, t in enumerate(texts):
-        r, first = found[f"<urn:page:{k}>"], [x or "" for x in texts].index(t or "")
-        assert r.payload_length == len((t or "").encode()) and (r.refers_to or f"<urn:page:{k}>") == f"<urn:page:{first}>"
+        r, first = found[f"{k}"], [x or "" for x in texts].index(t or "")
+        assert r.payload_length == len((t or "").encode()) and (r.refers_to or r.record_id).endswith(f":{first}>")
         if first == k:
             import base64
 
             assert bytes(r.payload) == (t or "").encode() and r.digest == "sha1:" + base64.b32encode(hashlib.sha1(r.payload).digest()).decode() == "sha1:" + r.found
+
+
+def test_archives_keep_pages_whose_ids_repeat_or_are_null(spark, scratch):
+    long, longer = "a<b>" * 100, "c<d>" * 200
+    rows = [(1, long), (1, long), (1, longer), (1, "short"), (1, "brief"), (None, longer), (None, "x"), (None, None), (2, long)]
+    pages = spark.createDataFrame([(i, "http://example.com/", t) for i, t in rows], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archive", segment=100)
+    found = warc.read_archives(spark, f"{scratch}/archive").withColumn("page_id", warc.page_id(F.col("record_id"))).collect()
+    assert sorted((r.page_id, r.payload_length) for r in found) == sorted(("" if i is None else str(i), len(t or "")) for i, t in rows)
+    assert all(r.complete for r in found) and len({r.record_id for r in found}) == len(rows)
+    kinds = sorted((r.page_id, r.record_type) for r in found if r.payload_length == len(long))
+    assert kinds == [("1", "response"), ("1", "revisit"), ("2", "revisit")]
+
+
+@pytest.mark.parametrize("words", [0, 1, 100, 10_000])
+def test_scores_are_finite_however_few_words_there_are(spark, words):
+    draw = random.Random(words)
+    text = " ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(words))
+    rows = [(1, text, False), (2, "never seen before", True), (3, None, True), (4, text[:50], True)]
+    found = hidden_markov.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    assert len(found) == 4 and all(-1e7 < r.score <= 0 and -1e7 < r.base_score <= 0 for r in found)
+
+
+def test_pseudonyms_of_long_host_names_and_a_hidden_key(spark):
+    long = "jo@" + "a." * 20_000 + "example"  # made up for the test
+    docs = table(spark, [(1, f"{long} and jo@example.com", None, None)])
+    hidden = pseudonyms.pseudonymise(docs, "not-to-be-seen")
+    (row,) = hidden.collect()
+    assert row.text.endswith("@example.com") and "jo@" not in row.text
+    plan = hidden._jdf.queryExecution()
+    assert "not-to-be-seen" not in plan.toString() + plan.optimizedPlan().toString() + plan.executedPlan().toString()
