@@ -7,6 +7,7 @@ the folder of tables that the documents come from.
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,8 @@ def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def hide_persons(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms; the key comes from PSEUDONYM_KEY if set."""
-    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "change this key"))
+    """Replace personal data by pseudonyms; the key comes from PSEUDONYM_KEY, or is a new one for each run."""
+    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex())
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
