@@ -410,6 +410,20 @@ def apply_changes(typed: DataFrame, table: TargetTable, current: DataFrame | Non
     return out.select(*keys, *cols).select(*keys, *out_cols)
 
 
+def deciding_changes(events: DataFrame, table: TargetTable) -> DataFrame:
+    """The valid changes that can still decide a row, whatever earlier or later ones are yet to come.
+
+    These are each key's last upsert or delete, and after it the last update
+    and all inserts, as a delete may still come between any two of them.
+    """
+    keys, op = list(applied_form(table).keys), F.col("operation")
+    last = events.groupBy(*keys).agg(
+        F.max(F.when(op.isin("upsert", "delete"), _position())).alias("_set"), F.max(F.when(op == F.lit("update"), _position())).alias("_update"))
+    after = F.col("_set").isNull() | (_position() >= F.col("_set"))
+    kept = after & ((op != F.lit("update")) | (_position() == F.col("_update")))
+    return events.join(last, keys).filter(kept).select(*events.columns)
+
+
 def without_effect(typed: DataFrame, table: TargetTable) -> DataFrame:
     """Valid changes that changed nothing: inserts of a key that was there, updates and deletes of one that wasn't.
 

@@ -1,13 +1,11 @@
 """Change stream to replicated keyed tables, their histories and rejects.
 
-Per micro-batch: parse, route and strictly type the messages, apply the
-valid ones per target in offset order onto the stored version of each
-table (stamping audit columns), append history rows for the tables that
-keep one, write the rejects with their first reason, and last record the
-offsets applied (see ``progress``).  Messages applied before are left out, so
-retries, restarts and replays change nothing.  All messages are kept: if some
-arrive after later ones of their partition, the keys in that batch are worked
-out anew from all their messages.
+Per micro-batch: parse, route and strictly type the messages, append the
+valid ones to the change log of their table (see ``change_log``), append
+history rows for the tables that keep one, write the rejects with their first
+reason, and last record the offsets applied (see ``progress``).  Messages
+applied before are left out, so retries, restarts and replays change nothing,
+and neither does the way in which messages are cut into batches.
 """
 
 from __future__ import annotations
@@ -22,20 +20,19 @@ from pyspark.sql import types as T
 
 from stocksense.functions.dates import utc_now
 from stocksense.operators import changes as C
-from stocksense.sources.sinks import VersionedTable, with_audit_schema, write_batch
-from stocksense.streaming.progress import Progress, write_version
+from stocksense.sources.sinks import write_batch
+from stocksense.streaming.change_log import ChangeLog
+from stocksense.streaming.progress import Progress
 
 _SPARK_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType(),
                 "tinyint": T.ByteType(), "smallint": T.ShortType(),
                 "bigint": T.LongType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
                 "array<string>": T.ArrayType(T.StringType())}
 
-def table_schema(table: C.TargetTable) -> T.StructType:
-    form = C.applied_form(table)
-    fields = [T.StructField(c, _SPARK_TYPES[t]) for c, t in form.columns]
-    if form.stamp_event_time:
-        fields.append(T.StructField("date_write_event", T.TimestampType()))
-    return with_audit_schema(T.StructType(fields))
+
+def event_columns(table: C.TargetTable) -> list[T.StructField]:
+    """The columns of a table's changes."""
+    return [T.StructField(c, _SPARK_TYPES[t]) for c, t in C.applied_form(table).columns]
 
 
 @dataclass
@@ -51,28 +48,18 @@ class ChangeStreamJob:
     clock: Callable[[], dt.datetime] = utc_now
     schemas: Mapping[str, str] = field(default_factory=lambda: C.TOPIC_SCHEMAS)
     targets: Mapping[str, C.TargetTable] = field(default_factory=lambda: C.TARGETS)
+    #: Batches after which the changes of each table are put together.
+    compact_every: int = 50
+    _tables: dict[str, ChangeLog] = field(default_factory=dict, repr=False)
 
-    def table(self, t: C.TargetTable) -> VersionedTable:
-        return VersionedTable(f"{self.root}/tables/{t.name}", table_schema(t))
+    def table(self, t: C.TargetTable) -> ChangeLog:
+        if t.name not in self._tables:
+            self._tables[t.name] = ChangeLog(f"{self.root}/tables/{t.name}", t, event_columns(t))
+        return self._tables[t.name]
 
     def offsets(self) -> Progress:
         return Progress(f"{self.root}/offsets")
 
-    @property
-    def messages_path(self) -> str:
-        """Where all applied messages are kept, with the time of their batch."""
-        return f"{self.root}/messages"
-
-    def _rebuilt(self, typed: DataFrame, everything: DataFrame, log: DataFrame, table: C.TargetTable, current: DataFrame) -> DataFrame:
-        """``current`` with the keys of ``typed`` worked out from all their changes in ``everything``."""
-        keys = list(C.applied_form(table).keys)
-        touched = typed.filter(F.col("reason").isNull()).select(*keys).distinct()
-        times = log.groupBy(*C.MESSAGE_ID).agg(F.min("applied_at").alias("applied_at"))
-        events = everything.join(touched, keys, "left_semi").join(times, C.MESSAGE_ID)
-        start = self.table(table).read(typed.sparkSession, before=1).join(touched, keys, "left_semi")
-        anew = C.apply_changes(events, table, start, audit=(F.col("applied_at"), self.user))
-        return current.join(touched, keys, "left_anti").unionByName(anew.select(*current.columns))
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = self.offsets().next_version(spark)
@@ -83,21 +70,10 @@ class ChangeStreamJob:
             parsed = C.parse(batch)
             routed = C.route(parsed, self.schemas, self.targets).persist()
             clock = self.clock()
-            write_batch(batch.withColumn("applied_at", F.lit(clock).cast("timestamp")), self.messages_path, version)
-            everything = {}
-            if not self.offsets().late(batch).isEmpty():
-                log = spark.read.parquet(self.messages_path).filter(F.col("batch") <= version)
-                again = C.route(C.parse(log.select(*batch.columns)), self.schemas, self.targets)
-                everything = {table.name: typed for table, typed in C.typed_targets(again, self.targets)}
             for table, typed in C.typed_targets(routed, self.targets):
-                # Only tables this batch changes get a new version; readers take the latest one.
-                changed = not typed.filter(F.col("reason").isNull()).isEmpty()
-                current = self.table(table).read(spark, before=version)
-                if changed and everything:
-                    out = self._rebuilt(typed, everything[table.name], log, table, current)
-                else:
-                    out = C.apply_changes(typed, table, current, audit=(clock, self.user)) if changed else current
-                write_version(self.table(table), out, version, changed)
+                self.table(table).append(typed, version, clock, self.user)
+                if version % self.compact_every == 0:
+                    self.table(table).compact(spark, version)
             for table in (t for t in self.targets.values() if t.history):
                 write_batch(C.change_history(routed, table), f"{self.root}/history/{table.name}_h", version)
             write_batch(C.change_rejects(parsed, routed, self.targets), f"{self.root}/rejects", version)
