@@ -17,7 +17,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocksense.config import ORDER_TEXT_ZONE
@@ -152,12 +152,16 @@ def parse_changes(parsed: DataFrame) -> DataFrame:
 
 def route(parsed: DataFrame, schemas: Mapping[str, str] = TOPIC_SCHEMAS, targets: Mapping[str, TargetTable] = TARGETS) -> DataFrame:
     """Name the target of each valid message: topic schema + lower-cased table."""
+    return _with_target(parsed.filter(F.col("reason").isNull()), schemas, targets)
+
+
+def _with_target(parsed: DataFrame, schemas: Mapping[str, str], targets: Mapping[str, TargetTable]) -> DataFrame:
     schema = F.try_element_at(_lit_map(schemas), F.col("topic"))
     name = F.concat(schema, F.lit("."), F.lower("table_name"))
     known = name.isin(*targets.keys())
-    return parsed.filter(F.col("reason").isNull()).withColumns({
+    return parsed.withColumns({
         "target": F.when(known, name),
-        "reason": F.when(~known | name.isNull(), F.lit("unknown_table")),
+        "reason": F.coalesce("reason", F.when(~known | name.isNull(), F.lit("unknown_table"))),
     })
 
 
@@ -287,7 +291,7 @@ def type_wide_payload(routed: DataFrame, table: TargetTable, as_upsert: bool = F
     names = F.array(*[F.lit(c) for c in table.values])
     nm, collide = normalized_payload(F.col("data"))
     base = [*MESSAGE_ID, "timestamp", "operation"]
-    r = routed.select(*base, nm.alias("_nm"), collide.alias("_collide"))
+    r = computed_once(routed.select(*base, nm.alias("_nm"), collide.alias("_collide")))
     r = computed_once(r.select(*base, "_collide", F.try_element_at(F.col("_nm"), F.lit(key)).alias("_k"),
                  F.transform(names, lambda c: F.try_element_at(F.col("_nm"), c)).alias("_vs")))
     need_all = F.lit(True) if as_upsert else (F.col("operation") != F.lit("delete"))
@@ -324,13 +328,82 @@ def typed_targets(routed: DataFrame, targets: Mapping[str, TargetTable] = TARGET
     return out
 
 
-def typed_changes(routed: DataFrame, targets: Mapping[str, TargetTable] = TARGETS) -> DataFrame:
-    """Validation outcome per routed message and target (half)."""
-    parts = [t.select(*MESSAGE_ID, "target", "operation", "reason") for _, t in typed_targets(routed, targets)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+DEFINITIONS = ("target string, half string, least_keys int, history boolean, "
+               "columns array<struct<name: string, kind: string, key: boolean, required: boolean>>")
+
+
+def column_definitions(spark: SparkSession, targets: Mapping[str, TargetTable] = TARGETS) -> DataFrame:
+    """The columns of every target as rows; a wide table has one row for each half, the second for payloads past the limit."""
+    rows = []
+    for name, table in targets.items():
+        for n, half in enumerate(WIDE_HALVES.get(name, (table,))):
+            columns = [(c, t, c in half.keys, c in half.required) for c, t in half.columns]
+            rows.append((name, half.name, WIDE_COLUMN_LIMIT if n else -1, half.history, columns))
+    return spark.createDataFrame(rows, DEFINITIONS)
+
+
+def judge_changes(parsed: DataFrame, schemas: Mapping[str, str] = TOPIC_SCHEMAS, targets: Mapping[str, TargetTable] = TARGETS) -> DataFrame:
+    """The first reason to reject each message, null for valid ones, in one pass for all targets.
+
+    One row per message, or per half of a wide table, with ``routed`` (it has
+    a known target), ``row_key`` (its key values as text), ``history`` (the
+    target keeps one) and ``upsert_reason``, which takes every message for an
+    upsert.
+    """
+    # As many rows as there are tables, so few enough to send everywhere.
+    defined = F.broadcast(column_definitions(parsed.sparkSession, targets).withColumnRenamed("target", "_name"))
+    named = _with_target(parsed, schemas, targets)
+    found = named.join(defined, (F.col("target") == F.col("_name")) & (F.col("n_keys") > F.col("least_keys")), "left")
+    payload, collide = normalized_payload(F.col("data"))
+    base = [*MESSAGE_ID, "operation", "reason", "half", "history"]
+    rows = computed_once(found.select(*base, "columns", payload.alias("_nm"), collide.alias("_collide")))
+    values = F.transform("columns", lambda c: F.struct(c["kind"], c["key"], c["required"], F.try_element_at(F.col("_nm"), c["name"]).alias("v")))
+    rows = computed_once(rows.select(*base, "_collide", values.alias("_values")))
+
+    def good(c: Column) -> Column:
+        first, *kinds = sorted({t for table in targets.values() for _, t in table.columns}, key="string".__ne__)
+        right = F.when(c["kind"] == F.lit(first), typed_value(c["v"], first)[1])
+        for kind in kinds:
+            right = right.when(c["kind"] == F.lit(kind), typed_value(c["v"], kind)[1])
+        return right
+
+    def judged(needs_all: Column) -> Column:
+        null = lambda c: F.is_variant_null(c["v"])
+        fault = lambda c: (
+            F.when(c["key"] & null(c), F.lit("null_key"))
+            .when(needs_all & c["required"] & null(c), F.lit("null_value"))
+            .when((c["key"] | needs_all) & ~good(c), F.lit("bad_type")))
+        missing = F.exists("_values", lambda c: c["v"].isNull() & (c["key"] | needs_all))
+        first = F.try_element_at(F.filter(F.transform("_values", fault), lambda r: r.isNotNull()), F.lit(1))
+        return F.when(F.col("_collide"), F.lit("bad_type")).when(missing, F.lit("missing_column")).otherwise(first)
+
+    routed = F.col("reason").isNull()
+    keys = F.transform(F.filter("_values", lambda c: c["key"]), lambda c: F.try_variant_get(c["v"], "$", "string"))
+    return rows.select(
+        *MESSAGE_ID, F.col("half").alias("target"), "operation", routed.alias("routed"), "history",
+        F.when(routed, judged(F.col("operation") != F.lit("delete"))).otherwise(F.col("reason")).alias("reason"),
+        F.when(routed & F.col("history"), judged(F.lit(True))).alias("upsert_reason"), F.when(routed, keys).alias("row_key"))
+
+
+def typed_changes(judged: DataFrame) -> DataFrame:
+    """Validation outcome per message with a known target and per half of a wide table."""
+    return judged.filter("routed").select(*MESSAGE_ID, "target", "operation", "reason")
+
+
+def replication_summary(judged: DataFrame) -> DataFrame:
+    """Per target: rows that its table ends with, rows of its history, and rejected messages.
+
+    A key is there in the end if its last upsert or delete is an upsert, or an
+    insert follows.
+    """
+    valid, op = F.col("reason").isNull(), F.col("operation")
+    state = judged.filter("routed").groupBy("target", "row_key").agg(
+        F.max(F.when(valid & op.isin("upsert", "delete"), F.struct(_position().alias("at"), op.alias("op")))).alias("last"),
+        F.max(F.when(valid & (op == F.lit("insert")), _position())).alias("inserted"),
+        F.count_if(F.col("history") & F.col("upsert_reason").isNull()).alias("history_rows"), F.count_if(~valid).alias("rejected"))
+    there = (F.col("last.op") == F.lit("upsert")) | (F.col("inserted") > F.col("last.at")) | (F.col("last").isNull() & F.col("inserted").isNotNull())
+    return state.groupBy("target").agg(
+        F.count_if(there).alias("rows"), F.sum("history_rows").alias("history_rows"), F.sum("rejected").alias("rejected"))
 
 
 def change_timestamps(parsed: DataFrame) -> DataFrame:
@@ -455,12 +528,9 @@ def change_history(routed: DataFrame, table: TargetTable) -> DataFrame:
     return t.filter(F.col("reason").isNull()).select(uuid.alias("uuid"), F.col("operation").alias("event"), *table.names)
 
 
-def change_rejects(parsed: DataFrame, routed: DataFrame, targets: Mapping[str, TargetTable] = TARGETS) -> DataFrame:
+def change_rejects(judged: DataFrame) -> DataFrame:
     """Every message that changed no table for being malformed, unroutable or ill-typed."""
-    p = parsed.filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, F.lit(None).cast("string").alias("target"), "reason")
-    r = routed.filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, "target", "reason")
-    t = typed_changes(routed, targets).filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, "target", "reason")
-    return p.unionByName(r).unionByName(t)
+    return judged.filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, "target", "reason")
 
 
 def wide_halves(routed: DataFrame, wide: str = ZART_ATTR.name) -> DataFrame:

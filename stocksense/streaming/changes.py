@@ -76,7 +76,7 @@ class ChangeStreamJob:
                     self.table(table).compact(spark, version)
             for table in (t for t in self.targets.values() if t.history):
                 write_batch(C.change_history(routed, table), f"{self.root}/history/{table.name}_h", version)
-            write_batch(C.change_rejects(parsed, routed, self.targets), f"{self.root}/rejects", version)
+            write_batch(C.change_rejects(C.judge_changes(parsed, self.schemas, self.targets)), f"{self.root}/rejects", version)
             self.offsets().advance(batch, version)
             routed.unpersist()
         finally:

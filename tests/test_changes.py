@@ -6,12 +6,14 @@ model on random event sequences.  Messages here are made up for the test.
 
 import datetime as dt
 import json
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from stocksense.operators import changes as C
+from stocksense.plans import changes as CQ
 
 MSG_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
 T0 = dt.datetime(2026, 3, 1)
@@ -179,3 +181,20 @@ def test_changes_without_effect_match_sequential_replay(spark, monkeypatch, size
     routed = C.route(C.parse(messages(spark, [marc(op, matnr=key) for op, key in events])))
     found = C.without_effect(C.type_payload(routed, C.MARC), C.MARC).collect()
     assert {r.offset: r.reason for r in found} == want and len(found) == len(want)
+
+
+def test_all_changes_are_typed_in_one_scan(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    for query in (CQ.typed_changes, CQ.change_rejects, CQ.replicate_changes):
+        plan = query(spark, data)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Scan parquet") == 1, query.__name__
+
+
+def test_replication_summary_counts_what_the_tables_hold(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    routed = C.route(C.parse(spark.read.parquet(os.path.join(data, "change_messages.parquet")))).cache()
+    want = set()
+    for table, typed in C.typed_targets(routed):
+        history = C.change_history(routed, table).count() if table.history else 0
+        want.add((table.name, C.apply_changes(typed, table).count(), history, typed.filter("reason is not null").count()))
+    assert {tuple(r) for r in CQ.replicate_changes(spark, data).collect()} == want and len(want) == 5
