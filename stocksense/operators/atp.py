@@ -24,6 +24,13 @@ from stocksense.operators.stock import rotation_pct, sales_of_day, stock_per_pai
 import datetime as dt
 
 
+def reservations_in_horizon(reservations: DataFrame, p: AtpParams) -> DataFrame:
+    """Reservations whose picking time lies on a local day of the horizon."""
+    lo = local_midnight(p.run_day, p.zone)
+    hi = local_midnight(p.run_day + dt.timedelta(days=p.horizon + 2), p.zone)
+    return reservations.filter(F.col("order_date").isNotNull() & (F.col("order_date") >= lo) & (F.col("order_date") < hi))
+
+
 def reservation_series_array(reservations: DataFrame, p: AtpParams) -> DataFrame:
     """Reserved quantity per pair as an array over offsets 0..D+1.
 
@@ -32,10 +39,7 @@ def reservation_series_array(reservations: DataFrame, p: AtpParams) -> DataFrame
     least one reservation in the window get a row.
     """
     d = p.horizon
-    lo = local_midnight(p.run_day, p.zone)
-    hi = local_midnight(p.run_day + dt.timedelta(days=d + 2), p.zone)
-    r = reservations.filter(F.col("order_date").isNotNull() & (F.col("order_date") >= lo) & (F.col("order_date") < hi))
-    daily = r.groupBy(*PAIR, day_offset(local_day("order_date", p.zone), p.run_day).alias("day_offset")).agg(
+    daily = reservations_in_horizon(reservations, p).groupBy(*PAIR, day_offset(local_day("order_date", p.zone), p.run_day).alias("day_offset")).agg(
         F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("amount"))
     return long_to_array(daily, PAIR, "day_offset", "amount", 0, d + 1, fill=0.0, out="reserved")
 
@@ -78,6 +82,7 @@ def atp_inputs(base: DataFrame, stock: DataFrame, movements: DataFrame, stores:
         F.coalesce("stock_unit", "base_unit", F.lit(p.default_unit)).alias("unidad_medida"),
         F.coalesce("is_open", F.lit(True)).alias("is_open"),
         F.coalesce("is_pp", F.lit(False)).alias("is_pp"),
+        "rotation",
         rotation_pct("rotation", p).alias("pct"),
         F.coalesce("stock", F.lit(0.0)).alias("stock"),
         F.coalesce("sold", F.lit(0.0)).alias("sold"),

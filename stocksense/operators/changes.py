@@ -497,29 +497,61 @@ def deciding_changes(events: DataFrame, table: TargetTable) -> DataFrame:
     return events.join(last, keys).filter(kept).select(*events.columns)
 
 
-def without_effect(typed: DataFrame, table: TargetTable) -> DataFrame:
-    """Valid changes that changed nothing: inserts of a key that was there, updates and deletes of one that wasn't.
+def _neighbour(events: DataFrame, keys: list[str], value: Column, name: str, later: bool = False) -> DataFrame:
+    """Add ``name``: the last ``value`` that isn't null among a key's earlier changes, or the next among its later ones.
 
-    A key is there after an insert or upsert, and gone after a delete.  Its
-    changes are cut into ranges of offsets: one aggregate tells how each range
-    leaves the key, so no key's changes have to stand in one line.
+    A key's changes are cut into ranges of offsets: one aggregate tells how
+    each range leaves the key, so no key's changes have to stand in one line.
     """
-    keys = list(applied_form(table).keys)
-    piece = [*keys, "topic", "partition", "range"]
-    events = typed.filter(F.col("reason").isNull()).select(
-        *keys, *MESSAGE_ID, "operation", F.floor(F.col("offset") / F.lit(OFFSET_RANGE)).alias("range")).repartition(*piece)
+    piece, order = [*keys, "topic", "partition", "range"], F.desc if later else F.asc
+    events = events.withColumns({"range": F.floor(F.col("offset") / F.lit(OFFSET_RANGE)), "_value": value}).repartition(*piece)
+    edge = F.min if later else F.max
+    known = F.when(F.col("_value").isNotNull(), F.struct("offset", F.col("_value").alias("v")))
+    left = events.groupBy(*piece).agg(edge(known)["v"].alias("_left"))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    line = before(Window.partitionBy(*keys).orderBy(*[order(c) for c in ("topic", "partition", "range")]))
+    others = left.select(*piece, F.last("_left", ignorenulls=True).over(line).alias("_other"))
+    within = before(Window.partitionBy(*piece).orderBy(order("offset")))
+    found = events.join(others, piece).withColumn(name, F.coalesce(F.last("_value", ignorenulls=True).over(within), F.col("_other")))
+    return found.drop("range", "_value", "_other")
+
+
+def _with_presence(typed: DataFrame, keys: list[str]) -> DataFrame:
+    """The valid changes with ``there``: whether their key was in the table before them."""
+    # A key is there after an insert or upsert, and gone after a delete.
     there = F.when(F.col("operation") != "update", F.col("operation") != "delete")
-    left = events.groupBy(*piece).agg(F.max(F.when(there.isNotNull(), F.struct("offset", there.alias("there"))))["there"].alias("left"))
-    earlier = Window.partitionBy(*keys).orderBy("topic", "partition", "range").rowsBetween(Window.unboundedPreceding, -1)
-    before = left.select(*piece, F.last("left", ignorenulls=True).over(earlier).alias("before"))
-    within = Window.partitionBy(*piece).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    state = F.coalesce(F.last(there, ignorenulls=True).over(within), F.col("before"), F.lit(False))
+    found = _neighbour(typed.filter(F.col("reason").isNull()), keys, there, "there")
+    return found.withColumn("there", F.coalesce("there", F.lit(False)))
+
+
+def without_effect(typed: DataFrame, table: TargetTable) -> DataFrame:
+    """Valid changes that changed nothing: inserts of a key that was there, updates and deletes of one that wasn't."""
+    keys = list(applied_form(table).keys)
     reason = (F.when((F.col("operation") == "insert") & F.col("there"), F.lit("already_present"))
               .when(F.col("operation").isin("update", "delete") & ~F.col("there"), F.lit("not_found")))
-    judged = events.join(before, piece).withColumn("there", state).withColumn("reason", reason)
+    judged = _with_presence(typed.select(*keys, *MESSAGE_ID, "operation", "reason"), keys).withColumn("reason", reason)
     return judged.filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, F.lit(table.name).alias("target"), "operation", "reason")
 
 
+def versions(typed: DataFrame, table: TargetTable) -> DataFrame:
+    """Every version of the table's rows with its period: ``valid_from`` and ``valid_to`` are times of messages.
+
+    A version begins when its key is created or a value changes.  It ends with
+    the next one or when the key is deleted, and has no end if the table still
+    holds it.
+    """
+    keys, op = list(table.keys), F.col("operation")
+    acts = (op == "upsert") | ((op == "insert") != F.col("there"))
+    effective = _with_presence(typed, keys).filter(acts)
+    values = F.struct(*[F.when(op != "delete", F.col(c)).alias(c) for c in table.values])
+    told = _neighbour(effective, keys, values, "_old")
+    begins = (op != "delete") & (~F.col("there") | ~values.eqNullSafe(F.col("_old")))
+    edges = told.withColumn("_begins", begins).filter(F.col("_begins") | (op == "delete"))
+    timed = _neighbour(edges, keys, F.col("timestamp"), "valid_to", later=True).filter("_begins")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*MESSAGE_ID))
+    return timed.select(*keys, number.alias("version"), *table.values, F.col("timestamp").alias("valid_from"), "valid_to")
+
+
 def change_history(routed: DataFrame, table: TargetTable) -> DataFrame:
     """One history row per message that is valid as an upsert, whatever its event."""
     t = type_payload(routed.filter(F.col("reason").isNull() & (F.col("target") == F.lit(table.name))), table, as_upsert=True)

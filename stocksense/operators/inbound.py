@@ -90,28 +90,35 @@ def article_credit_map(articles: DataFrame, p: AtpParams) -> DataFrame:
     return articles.filter(sale | parent).select("matnr", credited.alias("credited_matnr"), route.alias("route"))
 
 
+def credit_to_sale_articles(lines: DataFrame, articles: DataFrame, p: AtpParams) -> DataFrame:
+    """``lines`` with the sale articles that they count for, and the ``units`` of these that each piece gives.
+
+    Sale articles credit themselves, single-parent purchase articles their
+    sales parent, and boxes each component.  A box that is itself a sale
+    article keeps both its own quantity and its components', all credited to
+    the box.  Articles missing from the master drop.
+    """
+    rest = [c for c in lines.columns if c != "matnr"]
+    direct = lines.join(article_credit_map(articles, p), "matnr").select(
+        F.col("credited_matnr").alias("matnr"), *rest, F.lit(1.0).alias("units"))
+    box_art = articles.filter(is_box(p)).select(
+        "matnr", sale_article_filter("zzlogistical_mat", p).alias("box_is_sale"), F.explode("components").alias("c"))
+    boxes = lines.join(box_art, "matnr").select(
+        F.when(F.col("box_is_sale"), F.col("matnr")).otherwise(F.col("c.idnrk")).alias("matnr"),
+        *rest, F.coalesce(F.col("c.menge"), F.lit(0.0)).alias("units"))
+    return direct.unionByName(boxes)
+
+
 def inbound_supply_series(orders: DataFrame, articles: DataFrame, p: AtpParams) -> DataFrame:
     """Outstanding supply per sale article, store and arrival offset -1..D+1.
 
     Pending quantities are first summed per ordered article, store and day
-    (map-side), and only then credited: directly to sale articles or to the
-    sales parent of single-parent purchase articles, and through the bill of
-    materials for boxes.  A box that is itself a sale article keeps both its
-    own quantity and its components', all credited to the box.  Articles
-    missing from the master drop.
+    (map-side), and only then credited to sale articles.
     """
     by_day = inbound_by_day(orders, p).select(
         "matnr", "werks", F.datediff("arrival", F.lit(p.run_day)).alias("day_offset"), "amount")
-    direct = by_day.join(article_credit_map(articles, p), "matnr").select(
-        F.col("credited_matnr").alias("matnr"), "werks", "day_offset", "amount")
-    box_art = articles.filter(is_box(p)).select(
-        "matnr", sale_article_filter("zzlogistical_mat", p).alias("box_is_sale"), F.explode("components").alias("c"))
-    boxes = by_day.join(box_art, "matnr").select(
-        F.when(F.col("box_is_sale"), F.col("matnr")).otherwise(F.col("c.idnrk")).alias("matnr"),
-        "werks", "day_offset",
-        (F.col("amount") * F.coalesce(F.col("c.menge"), F.lit(0.0))).alias("amount"),
-    )
-    return direct.unionByName(boxes).groupBy("matnr", "werks", "day_offset").agg(F.sum("amount").alias("amount"))
+    return credit_to_sale_articles(by_day, articles, p).groupBy("matnr", "werks", "day_offset").agg(
+        F.sum(F.col("amount") * F.col("units")).alias("amount"))
 
 
 def effective_inbound_array(series: DataFrame, articles: DataFrame, factors: DataFrame, p: AtpParams) -> DataFrame:

@@ -9,7 +9,7 @@ needs no join and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,6 +183,24 @@ def reservation_candidates(acted: DataFrame, zone: str = ORDER_TEXT_ZONE) -> Dat
     return latest_per_key(v, RESERVATION_KEY, ["partition", "offset", "item_pos"])
 
 
+def reopened_reservations(acted: DataFrame, events: DataFrame, zone: str = ORDER_TEXT_ZONE) -> DataFrame:
+    """Reservations whose last message creates them again after an earlier one had released them.
+
+    ``released`` and ``returned`` are the times of the last release and of the
+    first creation after it.  A key belongs to one order, so its lines are few.
+    """
+    alta, at = F.col("action") == F.lit("ALTA"), F.struct("partition", "offset", "item_pos", "topic")
+    lines = with_reservation_values(acted, zone).filter(~alta | F.col("amount").isNotNull()).withColumn("at", at)
+    key = Window.partitionBy(*RESERVATION_KEY)
+    lines = lines.withColumn("gone", F.max(F.when(~alta, F.col("at"))).over(key)).filter(F.col("at") > F.col("gone"))
+    back = lines.groupBy(*RESERVATION_KEY).agg(
+        F.first("gone").alias("gone"), F.min("at").alias("back"), F.max(F.struct("at", "order_date", "unit_measure", "amount")).alias("last"))
+    times = lambda name: events.select(*[F.col(c).alias(f"_{name}_{c}") for c in MESSAGE_ID], F.col("timestamp").alias(name))
+    sent_at = lambda name, place: [F.col(f"_{name}_{c}") == F.col(f"{place}.{c}") for c in MESSAGE_ID]
+    timed = back.join(times("released"), sent_at("released", "gone")).join(times("returned"), sent_at("returned", "back"))
+    return timed.select(*RESERVATION_KEY, "released", "returned", "last.order_date", "last.unit_measure", "last.amount")
+
+
 def apply_reservations(current: DataFrame, candidates: DataFrame) -> DataFrame:
     """Apply the latest candidate per key: ALTA sets the row, BAJA removes it."""
     from stocksense.operators.merge import keyed_delete

@@ -8,8 +8,11 @@ from stocksense.config import AtpParams
 from stocksense.operators import atp as A
 from stocksense.operators import forecasts as FC
 from stocksense.operators import inbound as IN
+from stocksense.operators import publishing as P
 from stocksense.operators import stock as ST
+from stocksense.operators.runs import incremental_cutoff
 from stocksense.operators.series import PAIR, array_to_long
+from stocksense.plans import jobs
 from stocksense.plans.common import LONG_HORIZON, params, tables
 
 
@@ -186,3 +189,28 @@ def forecast_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast timestamps checked against the business calendar."""
     (forecasts,) = tables(spark, data_dir, "forecasts")
     return FC.forecast_local_days(forecasts, params())
+
+
+INPUTS = ("assortment", "article_master", "forecasts", "stock_positions", "stock_movements", "purchase_orders",
+          "customer_reservations", "stores")
+
+
+def refreshed_promises(spark: SparkSession, data_dir: str, run_log: DataFrame, job: str, others: list[str]) -> DataFrame:
+    """Promises of the pairs whose inputs changed since ``job`` last ran, with the time of the last change."""
+    p, named = params(), dict(zip(INPUTS, tables(spark, data_dir, *INPUTS)))
+    arrays = jobs.promise_arrays(named, p, incremental_cutoff(run_log, job, others).first()["cutoff"])
+    return A.atp_long(arrays, extra=("unidad_medida", "sector", "is_pp", "last_change"))
+
+
+def withdrawn_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock that was promised for a coming day and no longer is, so that shops can withdraw offers."""
+    (published,) = tables(spark, data_dir, "published_atp")
+    return P.withdrawn_promises(published, _atp(spark, data_dir, params(), True, True), params())
+
+
+def promises_by_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table as it would be after a run under each row of stored settings, to compare them before one is used."""
+    p = params(days=LONG_HORIZON)
+    settings, published = tables(spark, data_dir, "job_settings", "published_atp")
+    named = dict(zip(INPUTS, tables(spark, data_dir, *INPUTS)))
+    return jobs.published_by_settings(named, settings, published, p)

@@ -22,8 +22,10 @@ from stocksense.operators import atp as A
 from stocksense.operators import forecasts as FC
 from stocksense.operators import inbound as IN
 from stocksense.operators import merge as M
+from stocksense.operators import publishing as PB
 from stocksense.operators import stock as ST
 from stocksense.operators import streets as S
+from stocksense.operators.runs import incremental_cutoff
 from stocksense.operators.series import PAIR
 from stocksense.sources.sinks import (RUN_LOG_SCHEMA, VersionedTable, publish_wide, record_run, write_history,
                                       write_snapshot)
@@ -68,7 +70,9 @@ def unpack_planning_base(wide: DataFrame, p: AtpParams) -> DataFrame:
     return base.withColumn("sales_forecast", aligned)
 
 
-ATP_WIDTH = 102
+ATP_WIDTH = PB.WIDTH
+#: Clock and user of a comparison of settings.
+SETTINGS_RUN = RunContext(clock=dt.datetime(2026, 3, 16, 6), user="atp_batch")
 
 
 def atp_table_schema() -> T.StructType:
@@ -81,37 +85,77 @@ def atp_table_schema() -> T.StructType:
     return T.StructType(fields)
 
 
+def promise_arrays(tables: dict[str, DataFrame], p: AtpParams, since: dt.datetime | None = None,
+                   base: DataFrame | None = None) -> DataFrame:
+    """Promises per pair with ``last_change``, the time of the latest row behind them.
+
+    With ``since``, only pairs with a row updated from then on are computed.
+    ``base`` is a stored planning base, if there is one.
+    """
+    changed = PB.changed_pairs(tables, p, since)
+    only = (lambda df: df.join(changed, PAIR, "left_semi")) if since else (lambda df: df)
+    art, assortment = tables["article_master"], tables["assortment"]
+    base = only(base) if base is not None else FC.planning_base(only(assortment), art, only(tables["forecasts"]), p)
+    series = IN.inbound_supply_series(tables["purchase_orders"], art, p)
+    arrivals = IN.effective_inbound_array(series, art, ST.service_factor(assortment, p), p)
+    reserved = A.reservation_series_array(tables["customer_reservations"], p)
+    arrays = A.available_to_promise_arrays(base, tables["stock_positions"], tables["stock_movements"], tables["stores"], p, reserved, arrivals)
+    return arrays.join(changed, PAIR, "left")
+
+
+def _publishable(arrays: DataFrame, p: AtpParams, run: RunContext, *more: str) -> DataFrame:
+    """Promises laid out as rows of the ATP table; columns in ``more`` come first."""
+    ts, user = F.lit(run.clock).cast("timestamp"), F.lit(run.user)
+    rows = arrays.withColumns({"n_date": local_midnight(p.run_day, p.zone), "ts_update_dlk": ts, "user_update_dlk": user,
+                               "ts_insert_dlk": ts, "user_insert_dlk": user})
+    keep = [f.name for f in atp_table_schema().fields if not f.name.startswith("stock_atp_n")]
+    return publish_wide(rows, "atp", "stock_atp_n", ATP_WIDTH, keep=[*more, *keep])
+
+
+def published_by_settings(tables: dict[str, DataFrame], settings: DataFrame, published: DataFrame, p: AtpParams,
+                          run: RunContext = SETTINGS_RUN) -> DataFrame:
+    """For each row of settings (``id``), the published table after a run under it; pairs not in the run keep old values."""
+    art, assortment = tables["article_master"], tables["assortment"]
+    base = FC.planning_base(assortment, art, tables["forecasts"], p)
+    levels = ST.service_levels_in_force(ST.latest_assortment_row(
+        assortment.select(*PAIR, "nsp", "ts_nsp", "nst", "ts_nst", "ts_update_dlk")), p)
+    series = IN.inbound_supply_series(tables["purchase_orders"], art, p)
+    arrivals = IN.effective_inbound_array(series, art, levels.select(*PAIR, F.lit(1.0).alias("ns")), p)
+    reserved = A.reservation_series_array(tables["customer_reservations"], p)
+    inputs = A.atp_inputs(base, tables["stock_positions"], tables["stock_movements"], tables["stores"], p, reserved, arrivals)
+    stored = PB.stored_settings(settings, p)
+    wide = _publishable(PB.promises_by_settings(inputs, levels, stored, p), p, run, "id")
+    # The same pairs are in every run, so what a run leaves alone is the same for all settings.
+    left = M.vanished_keys(published, base, PAIR).withColumn("job", F.lit("atp"))
+    left = left.join(F.broadcast(stored.select("id", F.lit("atp").alias("job"))), "job")
+    return wide.unionByName(left.select(*wide.columns))
+
+
 def run_available_to_promise(spark: SparkSession, data_dir: str, out_root: str, p: AtpParams, run: RunContext,
-                             planning_base_path: str | None = None) -> VersionedTable:
-    """Compute ATP and upsert it into the ATP table; pairs not in this run keep old values."""
+                             planning_base_path: str | None = None, refresh_after: list[str] | None = None) -> VersionedTable:
+    """Compute ATP and upsert it into the ATP table; pairs not in this run keep old values.
+
+    With ``refresh_after``, only pairs whose inputs changed since this job
+    last ran are computed: all of them if it never did.  The list names the
+    jobs whose writes may have been under way then.
+    """
     use_utc(spark)
     started = utc_now()
-    if planning_base_path:
-        base = unpack_planning_base(spark.read.parquet(planning_base_path), p)
-    else:
-        base = FC.planning_base(read_table(spark, data_dir, "assortment"),
-                                read_table(spark, data_dir, "article_master"), read_table(spark, data_dir, "forecasts"), p)
-    po, art, assortment = (read_table(spark, data_dir, n) for n in ("purchase_orders", "article_master", "assortment"))
-    arrivals = IN.effective_inbound_array(IN.inbound_supply_series(po, art, p), art, ST.service_factor(assortment, p), p)
-    reserved = A.reservation_series_array(read_table(spark, data_dir, "customer_reservations"), p)
-    arrays = A.available_to_promise_arrays(base, read_table(spark, data_dir, "stock_positions"),
-                                           read_table(spark, data_dir, "stock_movements"),
-                                           read_table(spark, data_dir, "stores"), p, reserved, arrivals)
-    ts = F.lit(run.clock).cast("timestamp")
-    rows = arrays.withColumns({
-        "n_date": local_midnight(p.run_day, p.zone),
-        "ts_update_dlk": ts, "user_update_dlk": F.lit(run.user),
-        "ts_insert_dlk": ts, "user_insert_dlk": F.lit(run.user),
-    })
-    wide = publish_wide(rows, "atp", "stock_atp_n", ATP_WIDTH,
-                        keep=["matnr", "werks", "unidad_medida", "sector", "is_pp", "n_date", "ts_insert_dlk",
-                              "user_insert_dlk", "ts_update_dlk", "user_update_dlk"])
+    process, log = run.process_id or "stock_atp", _run_log(out_root)
+    since = None
+    if refresh_after is not None:
+        since = incremental_cutoff(log.read(spark), process, refresh_after).first()["cutoff"]
+    base = unpack_planning_base(spark.read.parquet(planning_base_path), p) if planning_base_path else None
+    tables = {name: read_table(spark, data_dir, name) for name in (
+        "assortment", "article_master", "stock_positions", "stock_movements", "purchase_orders", "customer_reservations", "stores",
+        *(() if planning_base_path else ("forecasts",)))}
+    wide = _publishable(promise_arrays(tables, p, since, base), p, run)
     table = VersionedTable(os.path.join(out_root, "stock_atp"), atp_table_schema())
     current = table.read(spark)
     nxt = (table.latest_version(spark) or 0) + 1
     write_start = utc_now()
     table.write(M.keyed_upsert(current, wide.select(*current.columns), PAIR), nxt)
-    record_run(spark, _run_log(out_root), run.process_id or "stock_atp", started, write_start, utc_now(), run.user)
+    record_run(spark, log, process, started, write_start, utc_now(), run.user)
     return table
 
 

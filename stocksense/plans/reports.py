@@ -29,6 +29,12 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.forecast_accuracy(fc, mov, params())
 
 
+def learned_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected sales learnt from past movements, since a missing forecast counts as no demand."""
+    (mov,) = tables(spark, data_dir, "stock_movements")
+    return AN.learned_sales_forecast(mov, ATPQ.planning_base(spark, data_dir), params())
+
+
 def stock_coverage_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """First day cumulative forecast exceeds sellable stock, per planning-base pair."""
     (stock,) = tables(spark, data_dir, "stock_positions")

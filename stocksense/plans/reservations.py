@@ -105,6 +105,12 @@ def order_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.apply_reservations(_target(spark, data_dir), cand)
 
 
+def reopened_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations that a late message brought back after their release; they block stock that nobody collects."""
+    (events,) = tables(spark, data_dir, "order_events")
+    return O.reopened_reservations(_acted(spark, data_dir), events)
+
+
 def _changes(spark, data_dir) -> DataFrame:
     return O.latest_changes(_upserts(spark, data_dir))
 

@@ -198,3 +198,34 @@ def test_replication_summary_counts_what_the_tables_hold(spark, data_root):
         history = C.change_history(routed, table).count() if table.history else 0
         want.add((table.name, C.apply_changes(typed, table).count(), history, typed.filter("reason is not null").count()))
     assert {tuple(r) for r in CQ.replicate_changes(spark, data).collect()} == want and len(want) == 5
+
+
+def test_versions_equal_a_replay(spark, monkeypatch):
+    monkeypatch.setattr(C, "OFFSET_RANGE", 7)  # each key's changes lie in many ranges
+    draw, start = random.Random(4), dt.datetime(2026, 3, 1)
+    columns = dict(MEINS="EA", MTART=None, NTGEW=1, XCHPF=True, LAEDA=None, STK_UNITS=1)
+    messages = []
+    for k in range(300):
+        article = draw.randint(0, 9)
+        data = {"MATNR": f"m{article}", **columns, "BRGEW": draw.choice([1, 2, None]), "/BIC/ZSEASON": None}
+        value = json.dumps({"table": "MARA", "event": draw.choice("iuuxxd"), "data": data})
+        messages.append(("erp.masterdata", article % 2, k, start + dt.timedelta(minutes=draw.randint(0, 500)), value))
+    events = spark.createDataFrame(messages, "topic string, partition int, offset long, timestamp timestamp, value string")
+    typed = C.type_payload(C.route(C.parse(events)), C.MARA)
+    expected, live, count = [], {}, {}
+    for r in sorted(typed.collect(), key=lambda r: r.offset):
+        old, op = live.get(r.matnr), r.operation
+        if op == "upsert" or (op == "insert") != (old is not None):
+            if op != "delete" and old and old[3] == r.brgew:
+                continue
+            if old:
+                expected.append((*old, r.timestamp))
+                del live[r.matnr]
+            if op != "delete":
+                count[r.matnr] = count.get(r.matnr, 0) + 1
+                live[r.matnr] = (r.matnr, count[r.matnr], r.timestamp, r.brgew)
+    expected += [(*row, None) for row in live.values()]
+    found = [(r.matnr, r.version, r.valid_from, r.brgew, r.valid_to) for r in C.versions(typed, C.MARA).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr) and len(expected) > 60
+    last = {(r[0], r[3]) for r in found if r[4] is None}
+    assert last == {(r.matnr, r.brgew) for r in C.apply_changes(typed, C.MARA).collect()}

@@ -1,10 +1,12 @@
 """Fixed-width street files and order-message parsing on made-up lines."""
 
+import os
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
+from stocksense.plans import reservations as RQ
 from stocksense.functions.dates import parse_order_timestamp
 from stocksense.functions.text import fold_status
 from stocksense.operators import orders as O
@@ -119,3 +121,23 @@ def test_absent_street_file_fails_the_queries_that_need_it(spark, data_root):
     files = S.pick_files(S.candidate_files(lines))
     with pytest.raises(Exception, match="no street file of kind stretches"):
         S.parse_fixed_width(S.lines_of(lines, files, "stretches"), S.STRETCHES).collect()
+
+
+def test_reopened_reservations_equal_a_replay(spark, data_root):
+    data = os.path.join(data_root, "sf0.1")
+    events = spark.read.parquet(os.path.join(data, "order_events.parquet"))
+    sent = {(r.topic, r.partition, r.offset): r.timestamp for r in events.select("topic", "partition", "offset", "timestamp").collect()}
+    lines = {}
+    for r in RQ.reservation_upserts(spark, data).collect():
+        lines.setdefault((r.matnr, r.werks, r.order_id, r.site_id), []).append((r.partition, r.offset, r.item_pos, r.topic, (r.order_date, r.unit_measure, r.amount)))
+    for r in RQ.order_line_actions(spark, data).filter("action = 'BAJA'").collect():
+        lines.setdefault((r.matnr, r.werks, r.order_id, r.site_id), []).append((r.partition, r.offset, r.item_pos, r.topic, None))
+    expected = set()
+    for key, found in lines.items():
+        found.sort(key=lambda r: r[:3])
+        gone = max((k for k, r in enumerate(found) if r[4] is None), default=None)
+        if gone is not None and gone + 1 < len(found):
+            at = lambda r: sent[r[3], r[0], r[1]]
+            expected.add((*key, at(found[gone]), at(found[gone + 1]), *found[-1][4]))
+    got = [tuple(r) for r in RQ.reopened_reservations(spark, data).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 20
