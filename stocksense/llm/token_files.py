@@ -17,6 +17,7 @@ import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,8 +83,10 @@ class WordIds(dict):
         return b"".join(b"".join(map(self.__getitem__, words)) for words in word_lists(text.encode()))
 
 
-#: Encoders by their definition, so that the tasks of a worker share the words that they know.
-_encoders: dict[str, WordIds] = {}
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The encoder of a definition, one for all tasks of a worker, so that they share the words that they know."""
+    return WordIds(definition)
 
 
 @dataclass
@@ -191,9 +194,7 @@ def write_tokens(docs: DataFrame, definition_path: str, path: str, end_id: int =
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if definition.value not in _encoders:
-            _encoders[definition.value] = WordIds(definition.value)
-        words, part, before = _encoders[definition.value], TaskContext.get().partitionId(), 0
+        words, part, before = word_ids(definition.value), TaskContext.get().partitionId(), 0
         names, texts, total = [], [], 0
 
         def row() -> pa.RecordBatch:
