@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,18 +22,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     """Read table ``name`` from ``data_dir``; keep ``columns`` if given."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
-
-
-def scan_entity(spark: SparkSession, path: str, mapping: dict[str, tuple[str, str]], fmt: str = "parquet") -> DataFrame:
-    """Read a keyed table and rename storage names to logical names.
-
-    ``mapping`` maps each logical name to (storage name, Spark type).
-    """
-    df = spark.read.format(fmt).load(path)
-    return df.select(*[F.col(src).cast(t).alias(dst) for dst, (src, t) in mapping.items()])
-
-
-def scan_catalog(spark: SparkSession, table: str, columns=None) -> DataFrame:
-    """Read a catalog table by name."""
-    df = spark.table(table)
-    return df.select(*columns) if columns else df

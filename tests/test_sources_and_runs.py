@@ -7,7 +7,7 @@ import pytest
 
 from stocksense.operators.runs import incremental_cutoff, join_with_orphans
 from stocksense.sources import files as FL
-from stocksense.sources.sinks import RUN_LOG_SCHEMA
+from stocksense.sources.sinks import RUN_LOG_SCHEMA, write_history
 
 
 def test_latin1_lines_survive(spark, scratch):
@@ -41,3 +41,16 @@ def test_join_with_orphans(spark):
     matched, orphans = join_with_orphans(left, right, ["bland"])
     assert [tuple(r) for r in matched.collect()] == [("01", "a", "r")]
     assert [tuple(r) for r in orphans.collect()] == [("51", "b")]
+
+
+def test_history_of_other_months_survives_a_load(spark, scratch):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        load = lambda *rows: write_history(
+            spark.createDataFrame([(dt.datetime(2025, month, 15), v) for month, v in rows], "day timestamp, v string"), f"{scratch}/history", "day", "Europe/Paris")
+        load((6, "a"), (7, "b"), (7, "c"))
+        load((7, "d"), (8, "e"))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert sorted(r.v for r in spark.read.parquet(f"{scratch}/history").collect()) == ["a", "d", "e"]
