@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from stocksense.config import ORDER_TEXT_ZONE
 from stocksense.functions.plan import computed_once
@@ -36,6 +37,8 @@ TOPIC_SCHEMAS = {"erp.masterdata": "mdata", "erp.assortment": "assortment", "erp
 WIDE_COLUMN_LIMIT = 296
 # Offsets whose changes to one key are followed one by one.
 OFFSET_RANGE = 100_000
+# Lookups by time compare changes and moments within stretches of this many seconds (30 days).
+STRETCH = 30 * 86_400
 
 
 @dataclass(frozen=True)
@@ -497,25 +500,41 @@ def deciding_changes(events: DataFrame, table: TargetTable) -> DataFrame:
     return events.join(last, keys).filter(kept).select(*events.columns)
 
 
+def _lines(keys: list[str], later: bool) -> tuple[list[str], WindowSpec, WindowSpec]:
+    """Columns that name a range of a key's changes, and windows over all before: ranges of the key, and changes of the range."""
+    piece, order = [*keys, "topic", "partition", "range"], F.desc if later else F.asc
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = before(Window.partitionBy(*keys).orderBy(*[order(c) for c in ("topic", "partition", "range")]))
+    return piece, ranges, before(Window.partitionBy(*piece).orderBy(order("offset")))
+
+
 def _neighbour(events: DataFrame, keys: list[str], value: Column, name: str, later: bool = False) -> DataFrame:
     """Add ``name``: the last ``value`` that isn't null among a key's earlier changes, or the next among its later ones.
 
     A key's changes are cut into ranges of offsets: one aggregate tells how
     each range leaves the key, so no key's changes have to stand in one line.
     """
-    piece, order = [*keys, "topic", "partition", "range"], F.desc if later else F.asc
+    piece, ranges, within = _lines(keys, later)
     events = events.withColumns({"range": F.floor(F.col("offset") / F.lit(OFFSET_RANGE)), "_value": value}).repartition(*piece)
     edge = F.min if later else F.max
     known = F.when(F.col("_value").isNotNull(), F.struct("offset", F.col("_value").alias("v")))
     left = events.groupBy(*piece).agg(edge(known)["v"].alias("_left"))
-    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
-    line = before(Window.partitionBy(*keys).orderBy(*[order(c) for c in ("topic", "partition", "range")]))
-    others = left.select(*piece, F.last("_left", ignorenulls=True).over(line).alias("_other"))
-    within = before(Window.partitionBy(*piece).orderBy(order("offset")))
+    others = left.select(*piece, F.last("_left", ignorenulls=True).over(ranges).alias("_other"))
     found = events.join(others, piece).withColumn(name, F.coalesce(F.last("_value", ignorenulls=True).over(within), F.col("_other")))
     return found.drop("range", "_value", "_other")
 
 
+def _earliest(events: DataFrame, keys: list[str], times: dict[str, Column], later: bool = False) -> DataFrame:
+    """Add under each name the least of its ``times`` among a key's earlier changes, or its later ones, in ranges as above."""
+    piece, ranges, within = _lines(keys, later)
+    own, other = {n: f"_own_{n}" for n in times}, {n: f"_other_{n}" for n in times}
+    events = events.withColumns({"range": F.floor(F.col("offset") / F.lit(OFFSET_RANGE)), **{own[n]: t for n, t in times.items()}}).repartition(*piece)
+    left = events.groupBy(*piece).agg(*[F.min(own[n]).alias(n) for n in times])
+    others = left.select(*piece, *[F.min(n).over(ranges).alias(other[n]) for n in times])
+    found = events.join(others, piece).withColumns({n: F.least(F.min(own[n]).over(within), F.col(other[n])) for n in times})
+    return found.drop("range", *own.values(), *other.values())
+
+
 def _with_presence(typed: DataFrame, keys: list[str]) -> DataFrame:
     """The valid changes with ``there``: whether their key was in the table before them."""
     # A key is there after an insert or upsert, and gone after a delete.
@@ -552,6 +571,43 @@ def versions(typed: DataFrame, table: TargetTable) -> DataFrame:
     return timed.select(*keys, number.alias("version"), *table.values, F.col("timestamp").alias("valid_from"), "valid_to")
 
 
+def values_as_of(rows: DataFrame, moment: str, typed: DataFrame, table: TargetTable, names: list[str]) -> DataFrame:
+    """Add to ``rows`` the values ``names`` that the table held for their key at the time in column ``moment``.
+
+    Only changes sent by then count, applied in offset order, so the answer
+    stays the same however late it is asked for.  The values are null where
+    the table had no such row, also for a null key.  ``rows`` must be distinct.
+
+    Each change can decide its row only from its own time until that of a
+    change with a later offset that overrules it.  These periods hardly
+    overlap, so each moment meets at most one upsert or delete, one update and
+    the inserts that may have created the row.
+    """
+    keys, op, sent = list(table.keys), F.col("operation"), F.col("timestamp")
+    sets, endless, always = op.isin("upsert", "delete"), F.lit("9999-12-31").cast("timestamp"), F.lit(-(2**62))
+    events = typed.filter(F.col("reason").isNull()).select(*keys, *MESSAGE_ID, "operation", "timestamp", *names)
+    events = _earliest(events, keys, {"_set": F.when(sets, sent), "_update": F.when(op == "update", sent)}, later=True)
+    until = F.when(op == "update", F.least("_set", "_update")).otherwise(F.col("_set"))
+    events = events.withColumn("_until", F.coalesce(until, endless)).filter(sent < F.col("_until"))
+    # Of inserts that end together, only the first by offset can create the row once it is sent.
+    events = _earliest(events, [*keys, "_until"], {"_insert": F.when(op == "insert", sent)})
+    until = F.when(op == "insert", F.least("_until", "_insert")).otherwise(F.col("_until"))
+    stretch = lambda time: F.floor(F.unix_seconds(time) / F.lit(STRETCH))
+    change = F.struct(_position().alias("at"), op.alias("op"), F.struct(*names).alias("values"))
+    periods = events.select(*keys, sent.alias("_from"), until.alias("_to"), change.alias("_change")).filter("_from < _to")
+    places = F.when(F.col("_to") == endless, F.array(always)).otherwise(F.sequence(stretch(F.col("_from")), stretch(F.col("_to"))))
+    periods = periods.withColumn("_stretch", F.explode(places)).alias("p")
+    asked = rows.withColumn("_stretch", F.explode(F.array(always, stretch(F.col(moment))))).alias("r")
+    same = [F.col(f"r.{c}") == F.col(f"p.{c}") for c in (*keys, "_stretch")]
+    met = asked.join(periods, [*same, F.col(f"r.{moment}") >= F.col("_from"), F.col(f"r.{moment}") < F.col("_to")], "left")
+    of = lambda *ops: F.when(F.col("_change.op").isin(*ops), F.col("_change"))
+    found = met.groupBy(*[F.col(f"r.{c}") for c in rows.columns]).agg(
+        F.max(of("upsert", "delete")).alias("_last"), F.max(of("update")).alias("_update"), F.min(of("insert")).alias("_insert"))
+    updated = F.when(F.col("_update.at") > F.col("_insert.at"), F.col("_update.values")).otherwise(F.col("_insert.values"))
+    held = F.when(F.col("_last.op") == "upsert", F.coalesce("_update.values", "_last.values")).otherwise(updated)
+    return found.select(*rows.columns, held.alias("_held")).select(*rows.columns, *[F.col(f"_held.{c}").alias(c) for c in names])
+
+
 def change_history(routed: DataFrame, table: TargetTable) -> DataFrame:
     """One history row per message that is valid as an upsert, whatever its event."""
     t = type_payload(routed.filter(F.col("reason").isNull() & (F.col("target") == F.lit(table.name))), table, as_upsert=True)

@@ -229,3 +229,47 @@ def test_versions_equal_a_replay(spark, monkeypatch):
     assert sorted(found, key=repr) == sorted(expected, key=repr) and len(expected) > 60
     last = {(r[0], r[3]) for r in found if r[4] is None}
     assert last == {(r.matnr, r.brgew) for r in C.apply_changes(typed, C.MARA).collect()}
+
+
+@pytest.mark.parametrize("size", [7, 100_000])
+def test_values_as_of_a_moment_equal_a_replay_of_what_was_sent_by_then(spark, monkeypatch, size):
+    monkeypatch.setattr(C, "OFFSET_RANGE", size)
+    draw = random.Random(size)
+    columns = dict(MTART=None, NTGEW=1, XCHPF=True, LAEDA=None, STK_UNITS=1)
+    messages = []
+    for k in range(400):  # sent in an order of their own, over a year, often at the same time
+        data = {"MATNR": f"m{draw.randint(0, 6)}", **columns, "MEINS": f"v{k}", "BRGEW": draw.choice([k, None]), "/BIC/ZSEASON": None}
+        value = json.dumps({"table": "MARA", "event": draw.choice("iiiuxxdd"), "data": data})
+        messages.append(("erp.masterdata", k % 2, k // 2, T0 + dt.timedelta(days=draw.randint(0, 365)), value))
+    events = spark.createDataFrame(messages, "topic string, partition int, offset long, timestamp timestamp, value string")
+    typed = C.type_payload(C.route(C.parse(events)), C.MARA).cache()
+    asked = [(i, draw.choice([None, "m99", *[f"m{a}" for a in range(7)] * 3]), T0 + dt.timedelta(days=draw.randint(-5, 400))) for i in range(300)]
+    names = {"insert": "i", "upsert": "u", "update": "x", "delete": "d"}
+    log = sorted(typed.collect(), key=lambda r: (r.partition, r.offset))
+    want = {}
+    for i, article, moment in asked:
+        sent = [(names[r.operation], r.matnr, (r.meins, r.brgew), None) for r in log if r.timestamp <= moment]
+        want[i] = sequential_model(sent).get(article, ((None, None), None))[0]
+    rows = spark.createDataFrame(asked, "id int, matnr string, at timestamp")
+    found = C.values_as_of(rows, "at", typed, C.MARA, ["meins", "brgew"]).collect()
+    assert {r.id: (r.meins, r.brgew) for r in found} == want and len(found) == len(asked)
+    assert 50 < sum(v[0] is not None for v in want.values()) < 290
+
+
+def test_purchase_changes_take_article_data_of_their_time(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    routed = C.route(C.parse(spark.read.parquet(os.path.join(data, "change_messages.parquet")))).cache()
+    typed = {t.name: rows.filter("reason is null").collect() for t, rows in C.typed_targets(routed) if t in (C.MARA, C.EKPO)}
+    log = {}
+    for r in sorted(typed[C.MARA.name], key=lambda r: (r.topic, r.partition, r.offset)):
+        log.setdefault(r.matnr, []).append(r)
+    names, want = {"insert": "i", "upsert": "u", "update": "x", "delete": "d"}, {}
+    for line in typed[C.EKPO.name]:
+        if line.operation != "delete":
+            sent = [(names[r.operation], r.matnr, (r.meins, r.mtart, r.brgew), None) for r in log.get(line.matnr, []) if r.timestamp <= line.timestamp]
+            values = sequential_model(sent).get(line.matnr, ((None, None, None), None))[0]
+            weight = None if None in (line.menge, values[2]) else line.menge * values[2]
+            want[line.topic, line.partition, line.offset] = (line.timestamp, line.ebeln, line.ebelp, line.matnr, line.menge, *values, weight)
+    found = CQ.purchase_changes_as_of(spark, data).collect()
+    assert {tuple(r[:3]): tuple(r[3:]) for r in found} == want and len(found) == len(want)
+    assert any(v[5] for v in want.values())
