@@ -57,13 +57,15 @@ def fingerprint(data: np.ndarray) -> str:
     sums, size = _Sums(data), LEAST
     while size * LENGTH < len(data):
         size *= 2
-    smallest = max(LEAST, size // 8)
-    ends, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for at, rolled in sums.rolling(data):
-        hits = np.flatnonzero(rolled % np.uint64(smallest) == smallest - 1)
-        ends.append(hits + at + 1)
-        values.append(rolled[hits])
-    ends, values = np.concatenate(ends), np.concatenate(values)
+
+    def boundaries(smallest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces of the smallest size and its multiples may end, with the hashes there."""
+        ends, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for at, rolled in sums.rolling(data):
+            hits = np.flatnonzero(rolled % np.uint64(smallest) == smallest - 1)
+            ends.append(hits + at + 1)
+            values.append(rolled[hits])
+        return np.concatenate(ends), np.concatenate(values)
 
     def signature(size: int) -> str:
         stops = ends[values % np.uint64(size) == size - 1][: LENGTH - 1].tolist()
@@ -72,8 +74,13 @@ def fingerprint(data: np.ndarray) -> str:
         found = np.array([sums.range(a, b) for a, b in zip([0, *stops[:-1]], stops)], np.uint64)
         return _LETTERS[mix(found) >> np.uint64(58)].tobytes().decode()
 
-    while size > smallest and np.count_nonzero(values % np.uint64(size) == size - 1) < LENGTH // 2:
+    smallest = max(LEAST, size // 8)
+    ends, values = boundaries(smallest)
+    while size > LEAST and np.count_nonzero(values % np.uint64(size) == size - 1) < LENGTH // 2:
         size //= 2
+        if size < smallest:  # a text that repeats itself may have no boundary at larger sizes
+            smallest = max(LEAST, size // 8)
+            ends, values = boundaries(smallest)
     return f"{size}:{signature(size)}:{signature(2 * size)}"
 
 

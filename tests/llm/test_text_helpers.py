@@ -52,6 +52,14 @@ def test_piecewise_fingerprints_follow_edits():
     assert of(b"").startswith("3:") and of(b"a" * 100_000) == of(b"a" * 100_000)
 
 
+def test_piecewise_signatures_of_texts_that_repeat_a_line():
+    draw = random.Random(8)
+    for _ in range(40):
+        line = bytes(draw.choices(range(97, 123), k=30)) + b"\n"
+        size, first, _ = piecewise.fingerprint(np.frombuffer(line * 3000, np.uint8)).split(":")
+        assert len(first) >= piecewise.LENGTH // 2 and int(size) >= piecewise.LEAST
+
+
 def test_thresholds_are_the_cheapest():
     draw = random.Random(5)
     for _ in range(50):
