@@ -70,7 +70,8 @@ def planning_base(assortment: DataFrame, articles: DataFrame, forecasts: DataFra
     arts = articles.select("matnr", "sector", F.col("meins").alias("unidad_medida"), "zzlogistical_mat")
     base = active.join(arts, "matnr", "left").filter(sale_article_filter("zzlogistical_mat", p))
     base = service_levels_in_force(base, p)
-    series = long_to_array(forecast_series(forecasts, p), PAIR, "day_offset", "forecast",
+    # Shuffled by pair here, forecasts need no other shuffle for their choice, their series or the join.
+    series = long_to_array(forecast_series(forecasts.repartition(*PAIR), p), PAIR, "day_offset", "forecast",
                            0, p.forecast_days - 1, fill=None, out="sales_forecast")
     return base.join(series, PAIR, "left").select(
         *PAIR,

@@ -70,3 +70,9 @@ def test_fold_matches_sequential_model(spark, rows):
     got = [r.atp for r in atp_fold(df, p).orderBy(F.monotonically_increasing_id()).collect()]
     want = [model(*row) for row in rows]
     assert got == want
+
+
+def test_planning_base_shuffles_forecasts_once(spark, data_root):
+    plan = plan_of(atp.planning_base(spark, os.path.join(data_root, "sf0.01")))
+    series = plan[plan.index("collect_list"):]
+    assert series.count("Exchange hashpartitioning") == 1
