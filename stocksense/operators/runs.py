@@ -22,12 +22,19 @@ def incremental_cutoff(run_log: DataFrame, process: str, overlapping: list[str],
     return cut.select((least - F.make_interval(secs=F.lit(margin_seconds))).alias("cutoff"))
 
 
-def join_with_orphans(left: DataFrame, right: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
-    """Inner join plus the left rows without a match (reported, not dropped silently).
+def with_match(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Every left row with what ``right`` knows of its keys, and ``matched``: whether it knows them.
 
-    On shared non-key columns the left copy wins.
+    One join, so matches and misses need no second pass over ``left``.  On
+    shared non-key columns the left copy wins.
     """
     keys = list(keys)
     shared = [c for c in right.columns if c in left.columns and c not in keys]
-    r = right.drop(*shared)
-    return left.join(r, keys, "inner"), left.join(right.select(*keys), keys, "left_anti")
+    known = right.drop(*shared).withColumn("matched", F.lit(True))
+    return left.join(known, keys, "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
+
+
+def join_with_orphans(left: DataFrame, right: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
+    """Inner join plus the left rows without a match (reported, not dropped silently)."""
+    marked = with_match(left, right, keys)
+    return marked.filter("matched").drop("matched"), marked.filter("not matched").select(*left.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stocksense.config import BUSINESS_ZONE
 from stocksense.functions.dates import local_day, parse_yyyymmdd_midnight
+from stocksense.operators.runs import with_match
 
 CHARSET = "ISO-8859-1"
 
@@ -228,10 +229,14 @@ def _regions(regions: DataFrame) -> DataFrame:
     return regions.select(F.col("regio").alias("bland"), "spras", "land1", "codauto")
 
 
+def with_known_region(street_map: DataFrame, regions: DataFrame) -> DataFrame:
+    """Numbered street-map rows with their province's region, and ``matched``: whether it has one."""
+    return with_match(street_map.filter(F.col("numbering").isNotNull()), _regions(regions), ["bland", "spras", "land1"])
+
+
 def with_region(street_map: DataFrame, regions: DataFrame) -> DataFrame:
     """Numbered street-map rows matched to their province's region."""
-    numbered = street_map.filter(F.col("numbering").isNotNull())
-    return numbered.join(_regions(regions), ["bland", "spras", "land1"])
+    return with_known_region(street_map, regions).filter("matched").drop("matched")
 
 
 def postcode_master(matched: DataFrame) -> DataFrame:
@@ -246,10 +251,14 @@ def town_master(matched: DataFrame) -> DataFrame:
         "town_code", "land1", "spras", "_b.bland", "_b.codauto", "_b.town_name", "_b.ine_modification_date")
 
 
+def unknown_provinces(marked: DataFrame) -> DataFrame:
+    """Rows per council that no master can take, of streets marked by ``with_known_region``."""
+    return marked.filter("not matched").groupBy("bland", "local_council_code").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def unknown_province_streets(street_map: DataFrame, regions: DataFrame) -> DataFrame:
-    numbered = street_map.filter(F.col("numbering").isNotNull())
-    missing = numbered.join(_regions(regions), ["bland", "spras", "land1"], "left_anti")
-    return missing.groupBy("bland", "local_council_code").agg(F.count(F.lit(1)).alias("rows"))
+    """Numbered street-map rows per council whose province has no region."""
+    return unknown_provinces(with_known_region(street_map, regions))
 
 
 def street_type_misses(street_map: DataFrame) -> DataFrame:

@@ -232,19 +232,25 @@ TOWN_KEY = ["town_code", "land1", "spras"]
 
 def run_address_masters(spark: SparkSession, street_map: DataFrame, regions: DataFrame, out_root: str,
                         run: RunContext) -> dict:
-    """Build and sync the postcode and town masters; report unknown provinces."""
+    """Build and sync the postcode and town masters; report unknown provinces.
+
+    Streets are matched to regions once, for both masters and the report.
+    """
     use_utc(spark)
-    matched = S.with_region(street_map, regions)
-    out = {}
-    for name, frame, key in (("zip_codes", S.postcode_master(matched), POSTCODE_KEY),
-                             ("towns", S.town_master(matched), TOWN_KEY)):
-        schema = T.StructType(frame.schema.fields + [
-            T.StructField("ts_insert_dlk", T.TimestampType()), T.StructField("user_insert_dlk", T.StringType()),
-            T.StructField("ts_update_dlk", T.TimestampType()), T.StructField("user_update_dlk", T.StringType())])
-        table = VersionedTable(os.path.join(out_root, name), schema)
-        synced = M.sync_snapshot(table.read(spark), frame, key, run.clock, run.user)
-        v = (table.latest_version(spark) or 0) + 1
-        table.write(synced, v)
-        out[name] = v
-    write_snapshot(S.unknown_province_streets(street_map, regions), os.path.join(out_root, "unknown_provinces"))
+    marked = S.with_known_region(street_map, regions).persist()
+    matched, out = marked.filter("matched"), {}
+    try:
+        for name, frame, key in (("zip_codes", S.postcode_master(matched), POSTCODE_KEY),
+                                 ("towns", S.town_master(matched), TOWN_KEY)):
+            schema = T.StructType(frame.schema.fields + [
+                T.StructField("ts_insert_dlk", T.TimestampType()), T.StructField("user_insert_dlk", T.StringType()),
+                T.StructField("ts_update_dlk", T.TimestampType()), T.StructField("user_update_dlk", T.StringType())])
+            table = VersionedTable(os.path.join(out_root, name), schema)
+            synced = M.sync_snapshot(table.read(spark), frame, key, run.clock, run.user)
+            v = (table.latest_version(spark) or 0) + 1
+            table.write(synced, v)
+            out[name] = v
+        write_snapshot(S.unknown_provinces(marked), os.path.join(out_root, "unknown_provinces"))
+    finally:
+        marked.unpersist()
     return out

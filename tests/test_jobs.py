@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocksense.config import AtpParams, RunContext
+from stocksense.plans import addresses as AD
 from stocksense.plans import atp as ATPQ
 from stocksense.plans import jobs as J
 from stocksense.sources.tables import read_table
@@ -89,3 +90,29 @@ def test_stale_or_mismatched_files_write_nothing(spark, data_root, scratch):
     with pytest.raises(J.GuardFailed):
         J.run_ingest_streets(spark, old_types, scratch, RunContext(clock=dt.datetime(2026, 3, 16), user="s"))
     assert not os.path.exists(os.path.join(scratch, "history"))
+
+
+def test_masters_report_streets_of_unknown_provinces(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    streets = AD.street_map_rows(spark, data).cache()
+    lost = streets.filter("numbering is not null").groupBy("bland").count().orderBy(F.desc("count"), "bland").first()["bland"]
+    regions = read_table(spark, data, "region_provinces").filter(F.col("regio") != lost)
+    J.run_address_masters(spark, streets, regions, scratch, RunContext(clock=dt.datetime(2026, 3, 17), user="streets"))
+    known = {(r.regio, r.spras, r.land1) for r in regions.collect()}
+    towns, missed = set(), {}
+    for r in streets.filter("numbering is not null").collect():
+        if (r.bland, r.spras, r.land1) in known:
+            towns.add((r.town_code, r.land1, r.spras))
+        else:
+            missed[r.bland, r.local_council_code] = missed.get((r.bland, r.local_council_code), 0) + 1
+    report = spark.read.parquet(os.path.join(scratch, "unknown_provinces")).collect()
+    assert {(r.bland, r.local_council_code): r.rows for r in report} == missed and any(k[0] == lost for k in missed)
+    written = spark.read.parquet(os.path.join(scratch, "towns", "version=000000000001")).select("town_code", "land1", "spras").collect()
+    assert {tuple(r) for r in written} == towns and len(written) == len(towns)
+
+
+def test_address_masters_tells_the_size_of_each_table(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    missed = AD.unknown_province_streets(spark, data).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    want = {"zip_codes": AD.postcode_master(spark, data).count(), "towns": AD.town_master(spark, data).count(), "unknown_province_rows": missed}
+    assert {r.master: r.rows for r in AD.address_masters(spark, data).collect()} == want
