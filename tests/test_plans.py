@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stocksense.config import AtpParams
 from stocksense.operators.atp import atp_fold
 from stocksense.plans import addresses, atp, changes, reservations
+from stocksense.sources.tables import partitions_for
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -37,6 +38,10 @@ def test_day_bounds_reach_the_scan(spark, data_root):
     assert "ReadSchema: struct<matnr:string,werks:string,order_date:timestamp,amount:double>" in scan
 
 
+def test_partitions_grow_with_the_rows(spark):
+    assert [partitions_for(spark.range(n)) for n in (10, 30_000_000, 200_000_000)] == [spark.sparkContext.defaultParallelism, 60, 200]
+
+
 def half_down(x: float) -> float:
     """Python's decimal half-down on the double's shortest text (ties toward zero; negatives end at 0)."""
     return float(decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.001"), rounding=decimal.ROUND_HALF_DOWN))

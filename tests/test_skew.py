@@ -72,3 +72,11 @@ def test_repeated_movements_exact(skewed):
     got = {(r.matnr, r.werks, r.movement_date, r.cod_mov): (r.copies, r.amounts)
            for r in AN.repeated_movements(df).collect()}
     assert got == want
+
+
+def test_repeated_movements_shuffled_before_they_are_combined(skewed):
+    _, df = skewed
+    dealt = AN.repeated_movements(df, 5)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, AN.repeated_movements(df).collect()))
