@@ -42,6 +42,13 @@ def test_partitions_grow_with_the_rows(spark):
     assert [partitions_for(spark.range(n)) for n in (10, 30_000_000, 200_000_000)] == [spark.sparkContext.defaultParallelism, 60, 200]
 
 
+@pytest.mark.parametrize("query", [
+    atp.forecast_series,
+])
+def test_forecasts_are_dealt_by_their_number(spark, data_root, query):
+    assert "REPARTITION_BY_NUM" in plan_of(query(spark, os.path.join(data_root, "sf0.001")))
+
+
 def half_down(x: float) -> float:
     """Python's decimal half-down on the double's shortest text (ties toward zero; negatives end at 0)."""
     return float(decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.001"), rounding=decimal.ROUND_HALF_DOWN))
