@@ -43,6 +43,7 @@ def test_partitions_grow_with_the_rows(spark):
 
 
 @pytest.mark.parametrize("query", [
+    atp.atp_stock_only,
     atp.forecast_series,
 ])
 def test_forecasts_are_dealt_by_their_number(spark, data_root, query):
