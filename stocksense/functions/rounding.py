@@ -3,7 +3,8 @@
 Pieces (unit ``EA``) are floored.  Other units are rounded to three decimals
 with exact ties going down, judged on the decimal text of the double: the
 double is cast to an exact decimal of its text and ``ceil(x - 0.0005, 3)``
-then rounds half down.  The result is never below zero.
+then rounds half down.  Most values are far from a tie and small enough for
+double arithmetic to give the same.  The result is never below zero.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ def round_half_down_3(x: Column) -> Column:
     for below, kind in reversed(EXACT):
         exact = F.ceil(x.cast(kind) - F.expr("0.0005BD"), F.lit(3)).cast("double")
         rounded = F.when(F.abs(x) < below, exact).otherwise(rounded)
-    return rounded
+    # Thousandths less a half: below this size their error is under 1e-6, so the next whole number is certain unless one is as near.
+    part = x * F.lit(1000.0) - F.lit(0.5)
+    certain = (F.abs(x) < F.lit(1e6)) & (F.abs(part - F.rint(part)) > F.lit(1e-6))
+    return F.when(certain, F.ceil(part) / F.lit(1000.0)).otherwise(rounded)
 
 
 def round_by_unit(x: Column, unit: Column, piece_unit: str = "EA") -> Column:

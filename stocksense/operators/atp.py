@@ -105,7 +105,7 @@ def atp_fold(df: DataFrame, p: AtpParams) -> DataFrame:
         F.array(atp0),
         lambda acc, k: F.concat(
             acc,
-            F.array(round_by_unit(F.element_at(acc, k) - elem(f, k) - elem(res, k) + elem(arr, k), unit)),
+            F.transform(F.array(F.element_at(acc, k) - elem(f, k) - elem(res, k) + elem(arr, k)), lambda x: round_by_unit(x, unit)),
         ),
     )
     return df.withColumn("atp", fold)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stocksense.config import AtpParams
+from stocksense.functions.rounding import round_by_unit
 from stocksense.operators.atp import atp_fold
 from stocksense.plans import addresses, atp, changes, reservations
 from stocksense.sources.tables import partitions_for
@@ -45,11 +46,25 @@ def test_partitions_grow_with_the_rows(spark):
 @pytest.mark.parametrize("query", [
     atp.atp_stock_only,
     atp.forecast_series,
+    atp.available_to_promise_d100,
 ])
 def test_forecasts_are_dealt_by_their_number(spark, data_root, query):
     assert "REPARTITION_BY_NUM" in plan_of(query(spark, os.path.join(data_root, "sf0.001")))
 
 
+def test_series_are_computed_once(spark, data_root):
+    plan = plan_of(atp.available_to_promise_d100(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("aggregate(") == 1
+    assert "element_at(map_from_entries" not in plan
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.one_of(st.floats(min_value=0, max_value=3e6), st.integers(min_value=0, max_value=3 * 10**10).map(lambda n: n / 10_000)), min_size=300, max_size=300))
+def test_rounding_near_and_far_from_ties(spark, values):
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", round_by_unit(F.col("x"), F.lit("KG")).alias("r")).collect()
+    assert [r.r for r in rows] == [half_down(r.x) for r in rows]
+
+
 def half_down(x: float) -> float:
     """Python's decimal half-down on the double's shortest text (ties toward zero; negatives end at 0)."""
     return float(decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.001"), rounding=decimal.ROUND_HALF_DOWN))
