@@ -29,7 +29,7 @@ from stocksense.operators.runs import incremental_cutoff
 from stocksense.operators.series import PAIR
 from stocksense.sources.sinks import (RUN_LOG_SCHEMA, VersionedTable, publish_wide, record_run, write_history,
                                       write_snapshot)
-from stocksense.sources.tables import read_table
+from stocksense.sources.tables import partitions_for, read_table
 from stocksense.session import use_utc
 
 PLANNING_BASE_FILES = 70
@@ -116,7 +116,7 @@ def published_by_settings(tables: dict[str, DataFrame], settings: DataFrame, pub
                           run: RunContext = SETTINGS_RUN) -> DataFrame:
     """For each row of settings (``id``), the published table after a run under it; pairs not in the run keep old values."""
     art, assortment = tables["article_master"], tables["assortment"]
-    base = FC.planning_base(assortment, art, tables["forecasts"], p)
+    base = FC.planning_base(assortment, art, tables["forecasts"], p, partitions_for(tables["forecasts"]))
     levels = ST.service_levels_in_force(ST.latest_assortment_row(
         assortment.select(*PAIR, "nsp", "ts_nsp", "nst", "ts_nst", "ts_update_dlk")), p)
     series = IN.inbound_supply_series(tables["purchase_orders"], art, p)
@@ -126,7 +126,7 @@ def published_by_settings(tables: dict[str, DataFrame], settings: DataFrame, pub
     stored = PB.stored_settings(settings, p)
     wide = _publishable(PB.promises_by_settings(inputs, levels, stored, p), p, run, "id")
     # The same pairs are in every run, so what a run leaves alone is the same for all settings.
-    left = M.vanished_keys(published, base, PAIR).withColumn("job", F.lit("atp"))
+    left = M.vanished_keys(published, FC.planned_pairs(assortment, art, p), PAIR).withColumn("job", F.lit("atp"))
     left = left.join(F.broadcast(stored.select("id", F.lit("atp").alias("job"))), "job")
     return wide.unionByName(left.select(*wide.columns))
 

@@ -47,6 +47,7 @@ def test_partitions_grow_with_the_rows(spark):
     atp.atp_stock_only,
     atp.forecast_series,
     atp.available_to_promise_d100,
+    atp.promises_by_settings,
 ])
 def test_forecasts_are_dealt_by_their_number(spark, data_root, query):
     assert "REPARTITION_BY_NUM" in plan_of(query(spark, os.path.join(data_root, "sf0.001")))
@@ -58,6 +59,12 @@ def test_series_are_computed_once(spark, data_root):
     assert "element_at(map_from_entries" not in plan
 
 
+def test_settings_read_forecasts_once(spark, data_root):
+    plan = plan_of(atp.promises_by_settings(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("ReadSchema: struct<matnr:string,werks:string,date_sale:timestamp") == 1
+    assert plan.count("aggregate(") == 1
+
+
 @settings(max_examples=3, deadline=None)
 @given(st.lists(st.one_of(st.floats(min_value=0, max_value=3e6), st.integers(min_value=0, max_value=3 * 10**10).map(lambda n: n / 10_000)), min_size=300, max_size=300))
 def test_rounding_near_and_far_from_ties(spark, values):
