@@ -95,7 +95,11 @@ def promise_arrays(tables: dict[str, DataFrame], p: AtpParams, since: dt.datetim
     changed = PB.changed_pairs(tables, p, since)
     only = (lambda df: df.join(changed, PAIR, "left_semi")) if since else (lambda df: df)
     art, assortment = tables["article_master"], tables["assortment"]
-    base = only(base) if base is not None else FC.planning_base(only(assortment), art, only(tables["forecasts"]), p)
+    if base is not None:
+        base = only(base)
+    else:
+        forecasts = tables["forecasts"]
+        base = FC.planning_base(only(assortment), art, only(forecasts), p, partitions_for(forecasts))
     series = IN.inbound_supply_series(tables["purchase_orders"], art, p)
     arrivals = IN.effective_inbound_array(series, art, ST.service_factor(assortment, p), p)
     reserved = A.reservation_series_array(tables["customer_reservations"], p)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from stocksense.config import AtpParams
 from stocksense.functions.rounding import round_by_unit
 from stocksense.operators.atp import atp_fold
-from stocksense.plans import addresses, atp, changes, reservations
+from stocksense.plans import addresses, atp, changes, jobs, reservations
+from stocksense.plans.common import params, tables
 from stocksense.sources.tables import partitions_for
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -53,6 +54,11 @@ def test_forecasts_are_dealt_by_their_number(spark, data_root, query):
     assert "REPARTITION_BY_NUM" in plan_of(query(spark, os.path.join(data_root, "sf0.001")))
 
 
+def test_promise_arrays_deal_forecasts_by_their_number(spark, data_root):
+    named = dict(zip(atp.INPUTS, tables(spark, os.path.join(data_root, "sf0.001"), *atp.INPUTS)))
+    assert "REPARTITION_BY_NUM" in plan_of(jobs.promise_arrays(named, params()))
+
+
 def test_series_are_computed_once(spark, data_root):
     plan = plan_of(atp.available_to_promise_d100(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("aggregate(") == 1
