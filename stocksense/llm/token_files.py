@@ -16,7 +16,7 @@ import re
 import string
 from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +40,7 @@ NUMBER = np.dtype("<u4")
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: What may follow them without changing their ids; an apostrophe may.
 AFTER = string.punctuation.replace("'", "")
+AFTER_BYTES = AFTER.encode()
 #: How byte-level vocabularies write each byte.
 BYTES = {byte: char for char, byte in byte_alphabet().items()}
 
@@ -53,15 +54,23 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = t = Tokenizer.from_str(definition)
+        self.pieces = t.model.tokenize
         # Whether "Épée," has the ids of "épée" and ",", and the model takes "épée" as it is but for the form of its bytes.
         ids = lambda text: t.encode(text, add_special_tokens=False).ids
         added = any(LETTERS.fullmatch(token.content) for token in t.get_added_tokens_decoder().values())
         self.simple = not added and ids("Épée,") == [*self._model("épée"), *ids(",")]
 
     def _model(self, word: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTES))]
+        return [token.id for token in self.pieces(word.encode().decode("latin-1").translate(BYTES))]
 
     def __missing__(self, word: bytes) -> bytes:
+        # Most new words are ASCII letters, for which bytes need not be decoded or translated.
+        if self.simple and (plain := word.rstrip(AFTER_BYTES)).isalpha():
+            if len(plain) < len(word):
+                return self._keep(word, self[plain.lower()] + self[word[len(plain) :]])
+            if not word.islower():
+                return self._keep(word, self[word.lower()])
+            return self._keep(word, array("I", [token.id for token in self.pieces(word.decode())]).tobytes())
         text = word.decode()
         stem = text.rstrip(AFTER)
         if not (self.simple and LETTERS.fullmatch(stem)):
@@ -105,6 +114,15 @@ class Grammar:
         ids[made] = self.lengths[symbols[made] - self.base]
         return ids
 
+    def _copied(self, symbols: np.ndarray, start: int, count: int) -> np.ndarray:
+        """``count`` ids of ``symbols`` from place ``start`` on, by writing out each rule once and copying its ids."""
+        rules = replace(self, symbols=np.arange(self.base, self.base + len(self.lengths), dtype=NUMBER)).read()
+        ids = np.concatenate([np.arange(self.base, dtype=NUMBER), rules])
+        sizes = np.concatenate([np.ones(self.base, np.int64), self.lengths])
+        n = sizes[symbols]
+        shift = (np.cumsum(sizes) - sizes)[symbols] - (np.cumsum(n) - n)
+        return ids[(np.repeat(shift, n) + np.arange(n.sum()))[start : start + count]]
+
     def read(self, start: int = 0, count: int | None = None) -> np.ndarray:
         """``count`` ids from place ``start`` on, or all that follow."""
         ends = np.cumsum(self._lengths(self.symbols))
@@ -113,6 +131,8 @@ class Grammar:
         if start >= stop:
             return np.zeros(0, NUMBER)
         first, last = np.searchsorted(ends, [start, stop - 1], "right")
+        if self.lengths.sum() < stop - start:
+            return self._copied(self.symbols[first : last + 1], start - int(ends[first - 1] if first else 0), stop - start)
         symbols = self.symbols[first : last + 1].astype(np.int64)
         places = ends[first : last + 1] - self._lengths(symbols) - start
         found = np.zeros(stop - start, NUMBER)
@@ -141,15 +161,20 @@ def compress(ids: np.ndarray, frequent: int = FREQUENT) -> Grammar:
         raise ValueError("a pair must occur 4 times at least to be replaced")
     symbols, base = ids.astype(np.int64), int(ids.max()) + 1 if len(ids) else 0
     left, right, lengths, size, least = [], [], np.ones(base, np.int64), base, len(ids)
+    room = np.empty((2, len(ids)), np.int64)  # for all turns, since new memory costs more than the sums in it
     while True:
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        pairs, hashes = room[:, : max(0, len(symbols) - 1)]
+        np.left_shift(symbols[:-1], 32, out=pairs)
+        pairs |= symbols[1:]
         # Hashes are counted first: a pair is no more frequent than its hash, and few hashes are frequent.
-        hashes = (pairs * 0x9E3779B97F4A7C1 >> 40) & 0x3FFFF
+        np.multiply(pairs, 0x9E3779B97F4A7C1, out=hashes)
+        hashes >>= 40
+        hashes &= 0x3FFFF
         counts = np.bincount(hashes, minlength=1)
         if counts.max() < frequent:
             break
         least = max(frequent, min(least, int(counts.max())) // 4)
-        places = np.flatnonzero((counts >= least)[hashes])
+        places = np.flatnonzero((counts >= least).take(hashes, mode="clip"))
         chosen, rule, counts = np.unique(pairs[places], return_inverse=True, return_counts=True)
         often = counts >= least
         if not often.any():

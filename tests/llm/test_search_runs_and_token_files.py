@@ -136,6 +136,16 @@ def test_grammars_give_any_range_of_ids():
     assert len(token_files.compress(repeated).symbols) < 100
 
 
+def test_whole_shards_are_read_by_writing_out_each_rule_once(monkeypatch):
+    ids = np.tile(np.arange(50, dtype=np.uint32), 400)
+    grammar, copied = token_files.compress(ids), []
+    plain = token_files.Grammar._copied
+    monkeypatch.setattr(token_files.Grammar, "_copied", lambda *a: copied.append(1) or plain(*a))
+    assert grammar.read().tolist() == ids.tolist() and copied
+    for start, count in ((1, 19_000), (777, 15_000), (3000, 17_000)):
+        assert grammar.read(start, count).tolist() == ids[start : start + count].tolist()
+
+
 def test_token_files_give_back_what_the_tokenizer_gives(spark, odd, scratch):
     from tokenizers import Tokenizer
 
