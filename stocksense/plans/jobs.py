@@ -93,13 +93,12 @@ def promise_arrays(tables: dict[str, DataFrame], p: AtpParams, since: dt.datetim
     ``base`` is a stored planning base, if there is one.
     """
     changed = PB.changed_pairs(tables, p, since)
-    only = (lambda df: df.join(changed, PAIR, "left_semi")) if since else (lambda df: df)
     art, assortment = tables["article_master"], tables["assortment"]
-    if base is not None:
-        base = only(base)
-    else:
+    if base is None:
         forecasts = tables["forecasts"]
-        base = FC.planning_base(only(assortment), art, only(forecasts), p, partitions_for(forecasts))
+        base = FC.planning_base(assortment, art, forecasts, p, partitions_for(forecasts), changed if since else None)
+    elif since:
+        base = base.join(changed, PAIR, "left_semi")
     series = IN.inbound_supply_series(tables["purchase_orders"], art, p)
     arrivals = IN.effective_inbound_array(series, art, ST.service_factor(assortment, p), p)
     reserved = A.reservation_series_array(tables["customer_reservations"], p)
